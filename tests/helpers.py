@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -29,7 +30,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
+        v = pd.Timestamp(v)
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     try:
         if pd.isna(v):
@@ -70,7 +72,9 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-9, abs_=1e-12, sor
     exp = rows(expected, columns)
     assert len(got) == len(exp), f"row counts differ: {len(got)} != {len(exp)}"
     idx = [columns.index(c) for c in (sort_cols or columns)]
-    skey = lambda r: _key(tuple(r[i] for i in idx))
+    def skey(r):
+        return _key(tuple(r[i] for i in idx))
+
     got.sort(key=skey)
     exp.sort(key=skey)
     for g, e in zip(got, exp):
