@@ -51,3 +51,15 @@ def commit_version(path: str, version: int, parts: dict[str, DataFrame], note: s
              F.lit(note).alias("note"))
      .coalesce(1)
      .write.mode("overwrite").parquet(f"{path}/manifest/v={version}"))
+
+
+def read_appended(spark: SparkSession, path: str, part: str) -> DataFrame | None:
+    """Rows of part ``part`` over every committed version, for tables where each version appends.
+
+    Folders of a version that was never committed (a run stopped midway) are left out; the rerun
+    of that version overwrites them.
+    """
+    latest = latest_version(spark, path)
+    if latest is None:
+        return None
+    return spark.read.parquet(f"{path}/{part}").filter(F.col("v") <= latest).drop("v")
