@@ -299,8 +299,18 @@ def als_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend(model: FactorModel, users: DataFrame, catalog: DataFrame, n: int = TOP_N) -> DataFrame:
     """``user_id, position, movie_id, title, prediction``: each user's n best catalogue films."""
-    user_f = model.users.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    film_f = model.items.join(catalog.select("movie_id"), "movie_id", "left_semi")
+    return recommend_from_factors(model.users, model.items, users, catalog, n)
+
+
+def recommend_from_factors(user_factors: DataFrame, film_factors: DataFrame, users: DataFrame, catalog: DataFrame,
+                           n: int = TOP_N) -> DataFrame:
+    """Top ``n`` catalogue films per user from stored factor tables (``user_id|movie_id, factors``).
+
+    Only ``users`` are ranked and only catalogue films with factors are candidates; films the
+    user already rated are not excluded. Ties go to the smaller movie_id.
+    """
+    user_f = user_factors.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    film_f = film_factors.join(catalog.select("movie_id"), "movie_id", "left_semi")
     best = top_k(user_f, film_f, n)
     return best.join(catalog.select("movie_id", "title"), "movie_id", "left").select(
         "user_id", "position", "movie_id", "title", "prediction")
@@ -322,7 +332,7 @@ def similar_movies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     norm = F.sqrt(F.aggregate(F.transform("factors", lambda x: x.cast("double") * x.cast("double")), F.lit(0.0),
                               lambda a, b: a + b))
     unit = model.items.select("movie_id", F.transform("factors", lambda x: x.cast("double") / norm).alias("factors"))
-    best = top_k(unit, unit, n, user_col="movie_id", item_col="similar_id", exclude_self=True)
+    best = top_k(unit, unit, n, user_col="movie_id", item_col="movie_id", exclude_self=True, out_item_col="similar_id")
     return best.select("movie_id", "position", "similar_id", F.col("prediction").alias("similarity"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import text as ops
 from tessera.runtime import new_dir
+from tessera.sources import store
 from tessera.sources.tables import read_table
 
 
@@ -140,3 +141,32 @@ APPROX_TOP_WORDS_SQL = f"""
 WITH c AS ({WORD_COUNT_NONEMPTY_SQL})
 SELECT word, count AS est_count FROM c WHERE count >= 0.001 * (SELECT sum(count) FROM c)
 """
+
+
+def merge_word_counts(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
+    """Merge the token counts of volumes not merged before into the stored counts at ``store_dir``.
+
+    ``lines`` has ``file_name`` and ``line``. The store keeps two parts per version: ``counts``
+    (word, count) and ``volumes`` (the file names merged so far). Volumes already recorded are
+    skipped, so repeating a merge changes nothing; new words are inserted and known words added
+    to. Returns the stored counts after the merge.
+    """
+    latest = store.latest_version(spark, store_dir)
+    volumes = lines.select("file_name").distinct()
+    if latest is not None:
+        done = store.read_part(spark, store_dir, "volumes", latest)
+        volumes = volumes.join(done, "file_name", "left_anti")
+    volumes = volumes.persist()
+    if volumes.isEmpty():
+        volumes.unpersist()
+        return store.read_part(spark, store_dir, "counts", latest)
+    new_counts = ops.word_count(lines.join(volumes, "file_name", "left_semi").select("line"))
+    if latest is None:
+        merged, recorded, version = new_counts, volumes, 0
+    else:
+        old = store.read_part(spark, store_dir, "counts", latest)
+        merged = old.unionByName(new_counts).groupBy("word").agg(F.sum("count").alias("count"))
+        recorded, version = done.unionByName(volumes), latest + 1
+    store.commit_version(store_dir, version, {"counts": merged, "volumes": recorded}, note="merge")
+    volumes.unpersist()
+    return store.read_part(spark, store_dir, "counts", version)
