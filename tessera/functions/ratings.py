@@ -24,8 +24,12 @@ def is_digits(text: Column) -> Column:
 
 
 def is_valid_rating(movie_id: Column, rating: Column) -> Column:
-    """A bulk rating row is usable when it names a film and gives 1 to 5 whole stars (never NULL)."""
-    return F.coalesce(movie_id.isNotNull() & rating.isin(STAR_VALUES), F.lit(False))
+    """A bulk rating row is usable when it names a film and gives 1 to 5 whole stars.
+
+    Written as plain predicates so that a filter on it is pushed into the parquet scan
+    (``IsNotNull(movie_id)``, ``In(rating, ...)``); a NULL rating makes it NULL, which filters out.
+    """
+    return movie_id.isNotNull() & rating.isNotNull() & rating.isin(STAR_VALUES)
 
 
 def rating_status(movie_id: Column, rating: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.vectors import vector_problem
 from tessera.operators import gaussian as gs
 from tessera.operators import threshold as th
 from tessera.runtime import new_dir
@@ -309,17 +310,23 @@ def approx_density_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
 
 
 def anomaly_rate_per_host(spark: SparkSession, tables_dir: str, epsilon: float = 1e-12) -> DataFrame:
-    """``host, n_obs, n_flagged, rate, n_invalid``: share of each host's valid rows the detector flags."""
-    raw = read_table(spark, tables_dir, "metrics_train")
-    train = gs.valid_observations(raw, DIM).persist(StorageLevel.MEMORY_AND_DISK)
-    scored = _multivariate_scored(gs.fit_gaussian(train, DIM), train, "host")
-    per_host = scored.groupBy("host").agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.count(F.when(F.col("density") < F.lit(epsilon), 1)).alias("n_flagged"))
-    invalid = gs.invalid_observations(raw, DIM).groupBy("host").agg(F.count(F.lit(1)).alias("n_invalid"))
-    return (per_host.join(invalid, "host", "left")
-            .select("host", "n_obs", "n_flagged", (F.col("n_flagged") / F.col("n_obs")).alias("rate"),
-                    F.coalesce("n_invalid", F.lit(0).cast("bigint")).alias("n_invalid")))
+    """``host, n_obs, n_flagged, rate, n_invalid``: share of each host's valid rows the detector flags.
+
+    The training rows are de-duplicated and tagged once; fitting uses the valid ones, and a single
+    aggregation per host counts valid, flagged and invalid rows.
+    """
+    tagged = (read_table(spark, tables_dir, "metrics_train").select("obs_id", "host", "features")
+              .dropDuplicates(["obs_id"])
+              .withColumn("reason", vector_problem(F.col("features"), DIM))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    valid = F.col("reason").isNull()
+    model = gs.fit_gaussian(tagged.filter(valid), DIM)
+    flagged = valid & (F.exp(model.log_density(F.col("features"))) < F.lit(epsilon))
+    per_host = tagged.groupBy("host").agg(
+        F.count(F.when(valid, 1)).alias("n_obs"), F.count(F.when(flagged, 1)).alias("n_flagged"),
+        F.count(F.when(~valid, 1)).alias("n_invalid"))
+    return (per_host.filter(F.col("n_obs") > 0)
+            .select("host", "n_obs", "n_flagged", (F.col("n_flagged") / F.col("n_obs")).alias("rate"), "n_invalid"))
 
 
 def utc_day(ts: Column) -> Column:
