@@ -37,16 +37,19 @@ def _throughput() -> Column:
     return F.get(F.col("features"), 1)
 
 
-def _valid(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return gs.valid_observations(read_table(spark, tables_dir, name), DIM)
+def _valid(spark: SparkSession, tables_dir: str, name: str, extra: tuple[str, ...]) -> DataFrame:
+    rows = read_table(spark, tables_dir, name).select("obs_id", "features", *extra)
+    return gs.valid_observations(rows, DIM)
 
 
-def _train(spark, tables_dir) -> DataFrame:
-    return _valid(spark, tables_dir, "metrics_train")
+def _train(spark, tables_dir, *extra: str) -> DataFrame:
+    """Valid training rows with obs_id, features and the ``extra`` columns (others are pruned)."""
+    return _valid(spark, tables_dir, "metrics_train", extra)
 
 
-def _holdout(spark, tables_dir) -> DataFrame:
-    return _valid(spark, tables_dir, "metrics_holdout")
+def _holdout(spark, tables_dir, *extra: str) -> DataFrame:
+    """Valid holdout rows with obs_id, features and the ``extra`` columns (others are pruned)."""
+    return _valid(spark, tables_dir, "metrics_holdout", extra)
 
 
 def _labels(spark, tables_dir) -> DataFrame:
@@ -134,7 +137,7 @@ def flag_anomalies(spark: SparkSession, tables_dir: str, epsilon: float = 0.001)
 
 def training_outliers(spark: SparkSession, tables_dir: str, epsilon: float = 1e-12) -> DataFrame:
     """``obs_id, host, features, log_density`` of training rows with multivariate density below ``epsilon``."""
-    train = _train(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train = _train(spark, tables_dir, "host").persist(StorageLevel.MEMORY_AND_DISK)
     model = gs.fit_gaussian(train, DIM)
     scored = _multivariate_scored(model, train, "host", "features")
     return scored.filter(F.col("density") < F.lit(epsilon)).select("obs_id", "host", "features", "log_density")
@@ -336,9 +339,9 @@ def utc_day(ts: Column) -> Column:
 
 def anomalies_per_day(spark: SparkSession, tables_dir: str, epsilon: float = 0.001) -> DataFrame:
     """``day, n_obs, n_flagged`` over valid rows of both metric tables, by UTC day of measurement."""
-    train = _train(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train = _train(spark, tables_dir, "observed_at").persist(StorageLevel.MEMORY_AND_DISK)
     model = _bivariate(train)
-    rows = train.unionByName(_holdout(spark, tables_dir))
+    rows = train.unionByName(_holdout(spark, tables_dir, "observed_at"))
     scored = _bivariate_scored(model, rows, "observed_at")
     return scored.groupBy(utc_day(F.col("observed_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_obs"), F.count(F.when(F.col("density") < F.lit(epsilon), 1)).alias("n_flagged"))
