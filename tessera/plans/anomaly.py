@@ -211,11 +211,16 @@ def _tuned(labelled: DataFrame) -> tuple[int | None, float, float]:
     return best["k"], float(best["epsilon"]), float(best["f1"])
 
 
-def _invalid_counts(spark, tables_dir) -> tuple[int, int]:
-    counts = []
-    for name in ("metrics_train", "metrics_holdout"):
-        counts.append(gs.invalid_observations(read_table(spark, tables_dir, name), DIM).count())
-    return counts[0], counts[1]
+def _tagged(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One row per obs_id (obs_id, features) with ``reason`` NULL when valid; kept for reuse."""
+    rows = read_table(spark, tables_dir, name).select("obs_id", "features").dropDuplicates(["obs_id"])
+    return rows.withColumn("reason", vector_problem(F.col("features"), DIM)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _split_valid(tagged: DataFrame) -> tuple[DataFrame, int]:
+    """The valid rows of a tagged table and the number of invalid ones (one pass over the kept rows)."""
+    n_invalid = tagged.filter(F.col("reason").isNotNull()).count()
+    return tagged.filter(F.col("reason").isNull()).drop("reason"), n_invalid
 
 
 def bivariate_anomaly_job(spark: SparkSession, tables_dir: str, report: list | None = None) -> DataFrame:
@@ -225,15 +230,15 @@ def bivariate_anomaly_job(spark: SparkSession, tables_dir: str, report: list | N
     density below the chosen epsilon. The fit, the counts of excluded rows, the choice and the
     number of outliers are logged and appended to ``report`` when given.
     """
-    train = _train(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train, bad_train = _split_valid(_tagged(spark, tables_dir, "metrics_train"))
+    holdout, bad_holdout = _split_valid(_tagged(spark, tables_dir, "metrics_holdout"))
     model = _bivariate(train)
-    labelled = th.labelled_rows(_bivariate_scored(model, _holdout(spark, tables_dir)), _labels(spark, tables_dir))
+    labelled = th.labelled_rows(_bivariate_scored(model, holdout), _labels(spark, tables_dir))
     k, epsilon, f1 = _tuned(labelled)
     outliers = (_bivariate_scored(model, train, "features")
                 .filter(F.col("density") < F.lit(epsilon))
                 .select("obs_id", _latency().alias("latency"), _throughput().alias("throughput"), "density",
                         F.lit(epsilon).alias("epsilon"), F.lit(f1).alias("f1")))
-    bad_train, bad_holdout = _invalid_counts(spark, tables_dir)
     result = AnomalyReport("bivariate", bad_train, bad_holdout, fit=model.__dict__, epsilon=epsilon, f1=f1,
                            best_k=k, n_outliers=outliers.count())
     log.info("bivariate detection: %s", result)
@@ -248,13 +253,14 @@ def multivariate_anomaly_job(spark: SparkSession, tables_dir: str, report: list
     Returns ``obs_id, log_density, density, epsilon, f1`` of the valid training rows with density
     below the chosen epsilon; the report carries the mean, the covariance matrix and the counts.
     """
-    train = _train(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    model, labelled = _multivariate_labelled(spark, tables_dir, train)
+    train, bad_train = _split_valid(_tagged(spark, tables_dir, "metrics_train"))
+    holdout, bad_holdout = _split_valid(_tagged(spark, tables_dir, "metrics_holdout"))
+    model = gs.fit_gaussian(train, DIM)
+    labelled = th.labelled_rows(_multivariate_scored(model, holdout), _labels(spark, tables_dir))
     k, epsilon, f1 = _tuned(labelled)
     outliers = (_multivariate_scored(model, train)
                 .filter(F.col("density") < F.lit(epsilon))
                 .select("obs_id", "log_density", "density", F.lit(epsilon).alias("epsilon"), F.lit(f1).alias("f1")))
-    bad_train, bad_holdout = _invalid_counts(spark, tables_dir)
     fit = {"n": model.n, "mean": model.mean.tolist(), "variance": model.cov.diagonal().tolist(),
            "cov": model.cov.tolist()}
     result = AnomalyReport("multivariate", bad_train, bad_holdout, fit=fit, epsilon=epsilon, f1=f1, best_k=k,
@@ -357,6 +363,7 @@ def feature_export(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     labelled = th.labelled_rows(_holdout(spark, tables_dir).select("obs_id", "features"), _labels(spark, tables_dir))
     lines = labelled.select("obs_id", feature_line(F.col("features")).alias("feature_line"),
                             F.col("label").cast("string").alias("label_line"))
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     write_aligned_lines(lines, "obs_id", {"feature_line": "features", "label_line": "labels"}, out_dir)
     return positioned(lines, "obs_id").select("position", "obs_id", "feature_line", "label_line")
 

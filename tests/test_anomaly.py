@@ -143,7 +143,8 @@ def test_multivariate_job_and_best_threshold_agree(spark, sf001):
     report = []
     outliers = plans.multivariate_anomaly_job(spark, sf001, report)
     best = plans.best_threshold(spark, sf001).first()
-    assert report[0].epsilon == best["epsilon"] and report[0].f1 == best["f1"]
+    # Both fit the same rows; distributed sums may add them in another order, so the last bits differ.
+    assert report[0].epsilon == pytest.approx(best["epsilon"], rel=1e-9) and report[0].f1 == best["f1"]
     assert outliers.count() == report[0].n_outliers
     assert outliers.filter(F.col("density") >= F.col("epsilon")).count() == 0
     counts = {r["model"]: r for r in plans.outlier_count(spark, sf001).collect()}
