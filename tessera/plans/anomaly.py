@@ -223,28 +223,57 @@ def _split_valid(tagged: DataFrame) -> tuple[DataFrame, int]:
     return tagged.filter(F.col("reason").isNull()).drop("reason"), n_invalid
 
 
+def detect(train: DataFrame, holdout: DataFrame, labels: DataFrame, model: str = "bivariate",
+           n_invalid: tuple[int, int] = (0, 0), report: list | None = None, dim: int = DIM) -> DataFrame:
+    """Fit on ``train``, tune epsilon for F1 on labelled ``holdout`` rows, list training outliers.
+
+    ``train`` and ``holdout`` hold valid rows (obs_id, features); ``labels`` has obs_id and label.
+    ``model`` is 'bivariate' (the first two features) or 'multivariate' (all ``dim`` features).
+    Bivariate output: ``obs_id, latency, throughput, density, epsilon, f1``; multivariate output:
+    ``obs_id, log_density, density, epsilon, f1``. The fit, the excluded row counts, the choice and
+    the number of outliers are logged and appended to ``report`` when given.
+    """
+    if model == "bivariate":
+        fitted = _bivariate(train)
+        scored_holdout = _bivariate_scored(fitted, holdout)
+        fit = dict(fitted.__dict__)
+    elif model == "multivariate":
+        fitted = gs.fit_gaussian(train, dim)
+        scored_holdout = _multivariate_scored(fitted, holdout)
+        fit = {"n": fitted.n, "mean": fitted.mean.tolist(), "variance": fitted.cov.diagonal().tolist(),
+               "cov": fitted.cov.tolist()}
+    else:
+        raise ValueError(f"unknown model {model!r}; use 'bivariate' or 'multivariate'")
+    k, epsilon, f1 = _tuned(th.labelled_rows(scored_holdout, labels))
+    tuned = [F.lit(epsilon).alias("epsilon"), F.lit(f1).alias("f1")]
+    if model == "bivariate":
+        outliers = (_bivariate_scored(fitted, train, "features").filter(F.col("density") < F.lit(epsilon))
+                    .select("obs_id", _latency().alias("latency"), _throughput().alias("throughput"), "density",
+                            *tuned))
+    else:
+        outliers = (_multivariate_scored(fitted, train).filter(F.col("density") < F.lit(epsilon))
+                    .select("obs_id", "log_density", "density", *tuned))
+    result = AnomalyReport(model, n_invalid[0], n_invalid[1], fit=fit, epsilon=epsilon, f1=f1, best_k=k,
+                           n_outliers=outliers.count())
+    log.info("%s detection: %s", model, result)
+    if report is not None:
+        report.append(result)
+    return outliers
+
+
+def _detect_tables(spark: SparkSession, tables_dir: str, model: str, report: list | None) -> DataFrame:
+    train, bad_train = _split_valid(_tagged(spark, tables_dir, "metrics_train"))
+    holdout, bad_holdout = _split_valid(_tagged(spark, tables_dir, "metrics_holdout"))
+    return detect(train, holdout, _labels(spark, tables_dir), model, (bad_train, bad_holdout), report)
+
+
 def bivariate_anomaly_job(spark: SparkSession, tables_dir: str, report: list | None = None) -> DataFrame:
     """Fit latency and throughput, tune epsilon for F1 on the holdout, list training outliers.
 
     Returns ``obs_id, latency, throughput, density, epsilon, f1`` of the valid training rows with
-    density below the chosen epsilon. The fit, the counts of excluded rows, the choice and the
-    number of outliers are logged and appended to ``report`` when given.
+    density below the chosen epsilon (see ``detect``).
     """
-    train, bad_train = _split_valid(_tagged(spark, tables_dir, "metrics_train"))
-    holdout, bad_holdout = _split_valid(_tagged(spark, tables_dir, "metrics_holdout"))
-    model = _bivariate(train)
-    labelled = th.labelled_rows(_bivariate_scored(model, holdout), _labels(spark, tables_dir))
-    k, epsilon, f1 = _tuned(labelled)
-    outliers = (_bivariate_scored(model, train, "features")
-                .filter(F.col("density") < F.lit(epsilon))
-                .select("obs_id", _latency().alias("latency"), _throughput().alias("throughput"), "density",
-                        F.lit(epsilon).alias("epsilon"), F.lit(f1).alias("f1")))
-    result = AnomalyReport("bivariate", bad_train, bad_holdout, fit=model.__dict__, epsilon=epsilon, f1=f1,
-                           best_k=k, n_outliers=outliers.count())
-    log.info("bivariate detection: %s", result)
-    if report is not None:
-        report.append(result)
-    return outliers
+    return _detect_tables(spark, tables_dir, "bivariate", report)
 
 
 def multivariate_anomaly_job(spark: SparkSession, tables_dir: str, report: list | None = None) -> DataFrame:
@@ -253,22 +282,7 @@ def multivariate_anomaly_job(spark: SparkSession, tables_dir: str, report: list
     Returns ``obs_id, log_density, density, epsilon, f1`` of the valid training rows with density
     below the chosen epsilon; the report carries the mean, the covariance matrix and the counts.
     """
-    train, bad_train = _split_valid(_tagged(spark, tables_dir, "metrics_train"))
-    holdout, bad_holdout = _split_valid(_tagged(spark, tables_dir, "metrics_holdout"))
-    model = gs.fit_gaussian(train, DIM)
-    labelled = th.labelled_rows(_multivariate_scored(model, holdout), _labels(spark, tables_dir))
-    k, epsilon, f1 = _tuned(labelled)
-    outliers = (_multivariate_scored(model, train)
-                .filter(F.col("density") < F.lit(epsilon))
-                .select("obs_id", "log_density", "density", F.lit(epsilon).alias("epsilon"), F.lit(f1).alias("f1")))
-    fit = {"n": model.n, "mean": model.mean.tolist(), "variance": model.cov.diagonal().tolist(),
-           "cov": model.cov.tolist()}
-    result = AnomalyReport("multivariate", bad_train, bad_holdout, fit=fit, epsilon=epsilon, f1=f1, best_k=k,
-                           n_outliers=outliers.count())
-    log.info("multivariate detection: %s", result)
-    if report is not None:
-        report.append(result)
-    return outliers
+    return _detect_tables(spark, tables_dir, "multivariate", report)
 
 
 def outlier_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -350,28 +350,47 @@ class RecommenderReport:
     personal: DataFrame
 
 
-def recommender_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                    report: list | None = None, max_iter: int = MAX_ITER) -> DataFrame:
-    """Tune, evaluate against the mean baseline and recommend 10 films to each survey user.
-
-    Writes the tuning log as CSV under ``out_dir``; test RMSE (over scored pairs, with the count of
-    unscored pairs), baseline RMSE, improvement and the titled personal ratings go to the log and
-    to ``report`` when given. Returns ``user_id, position, movie_id, title, prediction``.
+def run_recommender(spark: SparkSession, ratings: DataFrame, personal: DataFrame, catalog: DataFrame,
+                    out_dir: str, report: list | None = None, max_iter: int = MAX_ITER,
+                    reg_params: list[float] | None = None) -> DataFrame:
+    """The recommender over given inputs: tune, evaluate against the mean baseline, recommend.
+
+    ``ratings``: raw bulk ratings (user_id, movie_id, rating, rated_at), cleaned to the latest
+    valid rating per pair and split by md5 bucket; ``personal``: (user_id, movie_id, rating),
+    added to the training part only; ``catalog``: (movie_id, title). Writes the tuning log as
+    CSV to ``out_dir/tuning_log``; returns the top 10 catalogue films of every personal user.
     """
-    out_dir = out_dir or new_dir(spark, "recommender")
-    p, tuned = tuned_model(spark, tables_dir, max_iter)
+    split = rt.with_split(rt.latest_per_pair(ratings)).select("user_id", "movie_id", "rating", "part").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    p = Parts(split.filter(F.col("part") == "train").drop("part").unionByName(
+        personal.select("user_id", "movie_id", "rating")),
+        split.filter(F.col("part") == "validation").drop("part"), split.filter(F.col("part") == "test").drop("part"))
+    tuned = tune_als(p.train, p.validation, reg_params or REG_PARAMS, RANK, max_iter)
     write_tuning_log(tuned.log, f"{out_dir}/tuning_log")
     test = rt.rmse(tuned.best.predict(p.test)).first()
     base = rt.baseline_rmse(p.train, p.test).first()
-    personal = personal_ratings_titled(spark, tables_dir)
+    titled = personal.join(catalog.select("movie_id", "title"), "movie_id", "left").select(
+        "user_id", "movie_id", "rating", "title")
     result = RecommenderReport(tuned.log, tuned.best_reg_param, test["rmse"], test["n_scored"], test["n_total"],
-                               base["rmse"], improvement(base["rmse"], test["rmse"]), personal)
+                               base["rmse"], improvement(base["rmse"], test["rmse"]), titled)
     log.info("recommender: reg_param %s, test RMSE %s (%s of %s pairs scored), baseline %s, improvement %s%%",
              result.chosen_reg_param, result.test_rmse, result.test_scored, result.test_total,
              result.baseline_rmse, result.improvement_pct)
     if report is not None:
         report.append(result)
-    return recommend(tuned.best, survey_users(spark, tables_dir), _catalog(spark, tables_dir))
+    return recommend(tuned.best, personal.select("user_id").distinct(), catalog)
+
+
+def recommender_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    report: list | None = None, max_iter: int = MAX_ITER) -> DataFrame:
+    """Tune, evaluate against the mean baseline and recommend 10 films to each survey user.
+
+    Writes the tuning log as CSV under ``out_dir``; test RMSE (over scored pairs, with the count of
+    unscored pairs), baseline RMSE, improvement and the titled personal ratings go to the log and
+    to ``report`` when given. Returns ``user_id, position, movie_id, title, prediction``.
+    """
+    return run_recommender(spark, _ratings(spark, tables_dir), personal_ratings(spark, tables_dir),
+                           _catalog(spark, tables_dir), out_dir or new_dir(spark, "recommender"), report, max_iter)
 
 
 # DuckDB reference SQL ---------------------------------------------------------------------------

@@ -12,6 +12,25 @@ from pyspark.sql import functions as F
 from tessera.operators.ordinal import read_lines_indexed, with_position
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line``: one row per line of the text files under ``path`` (a file, folder or glob)."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """``src, links, n_lines`` from ``src: dst, dst`` lines, lines of one source merged in file order."""
+    from tessera.operators.graph import merged_link_lists
+
+    return merged_link_lists(read_lines_indexed(spark, path).withColumnRenamed("value", "line"), "line", "id")
+
+
+def write_word_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``word, count`` as ``(word,count)`` lines into a new folder of part files."""
+    from tessera.operators.text import format_word_count_lines
+
+    format_word_count_lines(counts).write.mode(mode).text(path)
+
+
 def _fail(message: str, line: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message + ": "), F.coalesce(line, F.lit("NULL"))))
 
@@ -55,7 +74,8 @@ def write_aligned_lines(df: DataFrame, order_col: str, columns: dict[str, str],
     ordered = (df.repartitionByRange(num_files, order_col) if num_files else df.repartitionByRange(order_col))
     ordered = ordered.sortWithinPartitions(order_col).persist()
     for col, folder in columns.items():
-        ordered.select(F.col(col).alias("value")).write.mode("errorifexists").text(f"{out_dir}/{folder}")
+        target = out_dir if folder == "." else f"{out_dir}/{folder}"
+        ordered.select(F.col(col).alias("value")).write.mode("errorifexists").text(target)
     ordered.unpersist()
 
 
@@ -64,6 +84,23 @@ def positioned(df: DataFrame, order_col: str, name: str = "position") -> DataFra
     return with_position(df, [order_col], name)
 
 
+def write_features(df: DataFrame, path: str, order_col: str = "id") -> None:
+    """Write ``features`` as comma-separated lines in ``order_col`` order (readable by ``read_features``)."""
+    lines = df.select(order_col, feature_line(F.col("features")).alias("line"))
+    write_aligned_lines(lines, order_col, {"line": "."}, path)
+
+
+def write_labels(df: DataFrame, path: str, order_col: str = "id") -> None:
+    """Write ``label`` as one integer per line in ``order_col`` order (readable by ``read_labels``)."""
+    lines = df.select(order_col, F.col("label").cast("string").alias("line"))
+    write_aligned_lines(lines, order_col, {"line": "."}, path)
+
+
+def write_ratings(df: DataFrame, path: str) -> None:
+    """Write ``user_id, movie_id, rating, rated_at`` as ``user::movie::rating::epoch`` lines."""
+    rating_lines(df).write.mode("errorifexists").text(path)
+
+
 def rating_lines(df: DataFrame) -> DataFrame:
     """``user::movie::rating::epoch`` lines (rating as an integer, epoch in whole seconds)."""
     return df.select(F.concat_ws("::", F.col("user_id").cast("string"), F.col("movie_id").cast("string"),
@@ -71,10 +108,11 @@ def rating_lines(df: DataFrame) -> DataFrame:
                                  F.unix_seconds(F.col("rated_at")).cast("string")).alias("value"))
 
 
-def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``user_id, movie_id, rating`` from ``user::movie::rating::epoch`` lines; the epoch is dropped.
+def read_rating_lines(spark: SparkSession, path: str, keep_time: bool = False) -> DataFrame:
+    """``user_id, movie_id, rating`` from ``user::movie::rating::epoch`` lines.
 
-    Exactly four integer fields are required; any other line fails the job.
+    Exactly four integer fields are required; any other line fails the job. The epoch is dropped
+    unless ``keep_time``, which adds ``rated_at`` (UTC).
     """
     line = F.col("value")
     fields = F.split(line, "::", -1)
@@ -82,9 +120,11 @@ def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
     ok = (F.size(fields) == 4) & ints[0].isNotNull() & ints[1].isNotNull() & ints[2].isNotNull() & ints[3].isNotNull()
     ok = ok & F.forall(fields, lambda f: f.rlike(r"^-?[0-9]+\z"))
     guard = F.when(~ok, _fail("not a user::movie::rating::epoch line", line))
-    return spark.read.text(path).select(
-        F.coalesce(guard.cast("bigint"), ints[0]).alias("user_id"),
-        ints[1].alias("movie_id"), ints[2].cast("double").alias("rating"))
+    cols = [F.coalesce(guard.cast("bigint"), ints[0]).alias("user_id"),
+            ints[1].alias("movie_id"), ints[2].cast("double").alias("rating")]
+    if keep_time:
+        cols.append(F.timestamp_seconds(ints[3]).alias("rated_at"))
+    return spark.read.text(path).select(*cols)
 
 
 def triple_lines(df: DataFrame) -> DataFrame:
