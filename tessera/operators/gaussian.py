@@ -52,41 +52,59 @@ def moments(df: DataFrame, dim: int, features_col: str = "features") -> DataFram
     return df.agg(*aggs)
 
 
-def _cov(i: int, j: int) -> Column:
-    return F.col(f"cov_{min(i, j)}_{max(i, j)}")
+@dataclass(frozen=True)
+class Moments:
+    """Collected one-pass statistics: row count, means and the sample covariance matrix.
+
+    Entries are None where they are undefined (no rows; fewer than two rows for a covariance).
+    """
+
+    n: int
+    mean: list
+    cov: list
+
+    @staticmethod
+    def of(df: DataFrame, dim: int, features_col: str = "features") -> "Moments":
+        """Aggregate ``df`` once; only d + d(d+1)/2 + 1 numbers reach the driver."""
+        row = moments(df, dim, features_col).first()
+        mean = [row[f"mean_{i}"] for i in range(dim)]
+        cov = [[row[f"cov_{min(i, j)}_{max(i, j)}"] for j in range(dim)] for i in range(dim)]
+        return Moments(int(row["n"]), mean, cov)
+
+    @property
+    def dim(self) -> int:
+        return len(self.mean)
 
 
-def column_stats(mom: DataFrame, dim: int) -> DataFrame:
-    """``feature, n, mean, variance`` rows from a moments row."""
-    rows = [F.struct(F.lit(i).alias("feature"), F.col("n").alias("n"), F.col(f"mean_{i}").alias("mean"),
-                     _cov(i, i).alias("variance")) for i in range(dim)]
-    return mom.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+def column_stats(spark, mom: Moments) -> DataFrame:
+    """``feature, n, mean, variance`` rows (sample variance) from collected moments."""
+    rows = [(i, mom.n, mom.mean[i], mom.cov[i][i]) for i in range(mom.dim)]
+    return spark.createDataFrame(rows, "feature int, n bigint, mean double, variance double")
 
 
-def covariance_rows(mom: DataFrame, dim: int) -> DataFrame:
-    """``i, j, cov`` for every ordered pair; (i, j) and (j, i) read the same aggregate, so they are equal."""
-    rows = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), _cov(i, j).alias("cov"))
-            for i in range(dim) for j in range(dim)]
-    return mom.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+def covariance_rows(spark, mom: Moments) -> DataFrame:
+    """``i, j, cov`` for every ordered pair; (i, j) and (j, i) hold the same aggregate, bit for bit."""
+    rows = [(i, j, mom.cov[i][j]) for i in range(mom.dim) for j in range(mom.dim)]
+    return spark.createDataFrame(rows, "i int, j int, cov double")
 
 
-def correlation_rows(mom: DataFrame, dim: int) -> DataFrame:
+def correlation_rows(spark, mom: Moments) -> DataFrame:
     """``i, j, corr``: Pearson correlation, 1.0 on the diagonal, NULL off it for a constant feature."""
-    def corr(i: int, j: int) -> Column:
+    def corr(i: int, j: int):
         if i == j:
-            return F.lit(1.0)
-        return F.try_divide(_cov(i, j), F.sqrt(_cov(i, i) * _cov(j, j)))
-    rows = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), corr(i, j).alias("corr"))
-            for i in range(dim) for j in range(dim)]
-    return mom.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+            return 1.0
+        c, vi, vj = mom.cov[i][j], mom.cov[i][i], mom.cov[j][j]
+        if c is None or vi is None or vj is None or vi * vj == 0:
+            return None
+        return c / math.sqrt(vi * vj)
+    rows = [(i, j, corr(i, j)) for i in range(mom.dim) for j in range(mom.dim)]
+    return spark.createDataFrame(rows, "i int, j int, corr double")
 
 
-def model_table(mom: DataFrame, dim: int) -> DataFrame:
+def model_table(spark, mom: Moments) -> DataFrame:
     """``n, mean ARRAY<DOUBLE>, cov ARRAY<ARRAY<DOUBLE>>``: the fitted model as one row."""
-    return mom.select(
-        "n",
-        F.array(*[F.col(f"mean_{i}") for i in range(dim)]).alias("mean"),
-        F.array(*[F.array(*[_cov(i, j) for j in range(dim)]) for i in range(dim)]).alias("cov"))
+    return spark.createDataFrame([(mom.n, mom.mean, mom.cov)],
+                                 "n bigint, mean array<double>, cov array<array<double>>")
 
 
 @dataclass(frozen=True)
@@ -98,13 +116,10 @@ class GaussianModel:
     cov: np.ndarray
 
     @staticmethod
-    def from_moments_row(row, dim: int) -> "GaussianModel":
-        n = int(row["n"])
-        if n < 2:
-            raise ValueError(f"a Gaussian needs at least 2 valid rows to estimate a covariance, got {n}")
-        mean = np.array([row[f"mean_{i}"] for i in range(dim)], dtype=float)
-        cov = np.array([[row[f"cov_{min(i, j)}_{max(i, j)}"] for j in range(dim)] for i in range(dim)], dtype=float)
-        return GaussianModel(n, mean, cov)
+    def from_moments(mom: Moments) -> "GaussianModel":
+        if mom.n < 2:
+            raise ValueError(f"a Gaussian needs at least 2 valid rows to estimate a covariance, got {mom.n}")
+        return GaussianModel(mom.n, np.array(mom.mean, dtype=float), np.array(mom.cov, dtype=float))
 
     @staticmethod
     def from_model_row(row) -> "GaussianModel":
@@ -146,7 +161,7 @@ class GaussianModel:
 
 def fit_gaussian(valid: DataFrame, dim: int, features_col: str = "features") -> GaussianModel:
     """Fit the full-covariance Gaussian of ``valid`` rows; only d + d(d+1)/2 + 1 numbers are collected."""
-    return GaussianModel.from_moments_row(moments(valid, dim, features_col).first(), dim)
+    return GaussianModel.from_moments(Moments.of(valid, dim, features_col))
 
 
 def bivariate_moments(df: DataFrame, x: Column, y: Column) -> DataFrame:

@@ -94,28 +94,26 @@ def bivariate_density_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``feature, n, mean, variance`` of the 11 features over valid training rows."""
-    return gs.column_stats(gs.moments(_train(spark, tables_dir), DIM), DIM)
+    return gs.column_stats(spark, gs.Moments.of(_train(spark, tables_dir), DIM))
 
 
 def feature_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``i, j, cov``: the sample covariance matrix, exactly symmetric."""
-    return gs.covariance_rows(gs.moments(_train(spark, tables_dir), DIM), DIM)
+    return gs.covariance_rows(spark, gs.Moments.of(_train(spark, tables_dir), DIM))
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``i, j, corr``: the Pearson correlation matrix."""
-    return gs.correlation_rows(gs.moments(_train(spark, tables_dir), DIM), DIM)
+    return gs.correlation_rows(spark, gs.Moments.of(_train(spark, tables_dir), DIM))
 
 
 def gaussian_fit(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """``n, mean, cov`` of the 11-dimensional Gaussian, saved to ``model_dir`` for scoring jobs."""
     model_dir = model_dir or new_dir(spark, "gaussian-model")
-    mom = gs.moments(_train(spark, tables_dir), DIM).persist()
-    n = mom.first()["n"]
-    if n < 2:
-        raise ValueError(f"a Gaussian needs at least 2 valid training rows, got {n}")
-    gs.model_table(mom, DIM).coalesce(1).write.mode("errorifexists").parquet(model_dir)
-    mom.unpersist()
+    mom = gs.Moments.of(_train(spark, tables_dir), DIM)
+    if mom.n < 2:
+        raise ValueError(f"a Gaussian needs at least 2 valid training rows, got {mom.n}")
+    gs.model_table(spark, mom).coalesce(1).write.mode("errorifexists").parquet(model_dir)
     return spark.read.parquet(model_dir)
 
 
