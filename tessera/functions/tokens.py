@@ -1,6 +1,6 @@
 """Splitting text the way ``java.lang.String.split`` does with a one-character delimiter class.
 
-That split is the project's definition of a token: every single delimiter character ends a piece,
+That split defines a token here: every single delimiter character ends a piece,
 so two adjacent delimiters give an empty piece and a leading delimiter a leading empty piece;
 trailing empty pieces are dropped; an empty string gives one empty piece; and a non-empty string
 made only of delimiters gives no piece at all. Nothing is normalised.

@@ -207,7 +207,7 @@ class BivariateModel:
     def density(self, x: Column, y: Column, center_y_on_x: bool = False) -> Column:
         """``exp(-(zx^2 + zy^2 - 2 rho zx zy) / (2 (1 - rho^2))) / (2 pi sx sy sqrt(1 - rho^2))``.
 
-        ``center_y_on_x`` reproduces the project's original formula, which centres y on the mean of x.
+        ``center_y_on_x`` reproduces the original formula, which centres y on the mean of x.
         """
         exponent, norm = self._parts(x, y, center_y_on_x)
         return F.exp(exponent) / F.lit(norm)

@@ -84,7 +84,7 @@ def bivariate_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bivariate_density_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``obs_id, log_density, density`` with the project's original formula (y centred on the mean of x)."""
+    """``obs_id, log_density, density`` with the original formula, which centres y on the mean of x."""
     model = _bivariate(_train(spark, tables_dir))
     x, y = _latency(), _throughput()
     return _holdout(spark, tables_dir).select(

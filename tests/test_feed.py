@@ -10,6 +10,7 @@ from tessera.plans import feed as plans
 from tests.helpers import assert_same_rows, duck
 
 
+# Made-up feed lines for the test, most of them deliberately malformed.
 @pytest.mark.parametrize(
     "line,problem",
     [

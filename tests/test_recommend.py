@@ -16,6 +16,7 @@ from tests.helpers import assert_same_rows, duck
 
 
 def test_survey_answer_rules(spark):
+    # Made-up answers for the test, most of them deliberately invalid.
     answers = ["5", "0", "6", "-1", "x", "3.5", "1", "05", " 4", "4 ", "", None, "４", "00", "10"]
     df = spark.createDataFrame([(a,) for a in answers], "answer string")
     got = [r[0] for r in df.select(answer_outcome(F.col("answer"))).collect()]
