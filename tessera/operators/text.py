@@ -8,6 +8,9 @@ inside each map task and never lands whole on one reducer.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,3 +98,37 @@ def parse_word_count_lines(lines: DataFrame, line_col: str = "value") -> DataFra
         .otherwise(F.raise_error(F.concat(F.lit("not a (word,count) line: "), line))).alias("word"),
         F.regexp_extract(line, pattern, 2).cast("bigint").alias("count"),
     )
+
+
+def _misra_gries(k: int):
+    """Per-task summary of at most ``k`` counters over the ``word`` column of the task's batches.
+
+    Counts of each batch are added to the summary; whenever more than ``k`` words are kept, the
+    (k+1)-th largest count is subtracted from all and words at or below zero are dropped. Every
+    word occurring more than n/(k+1) times among the task's n tokens survives.
+    """
+    def run(batches):
+        kept = pd.Series(dtype="int64")
+        for pdf in batches:
+            kept = kept.add(pdf["word"].value_counts(), fill_value=0)
+            if len(kept) > k:
+                cut = kept.nlargest(k + 1).iloc[-1]
+                kept = kept[kept > cut] - cut
+        yield pd.DataFrame({"word": kept.index.astype(str), "kept": kept.to_numpy(dtype="int64")})
+    return run
+
+
+def frequent_words(tokens: DataFrame, support: float) -> DataFrame:
+    """``word, count`` of the words making up at least ``support`` of all tokens, counted exactly.
+
+    First pass: each task summarises its tokens in at most ceil(1/support) counters
+    (``_misra_gries``), which keeps every word above the support within that task; a word above
+    the support overall is above it in at least one task. Second pass: only those candidates are
+    counted, with a semi-join and a hash aggregation over at most one summary per task.
+    """
+    k = math.ceil(1 / support)
+    words = tokens.select("word")
+    candidates = words.mapInPandas(_misra_gries(k), "word string, kept long").select("word").distinct()
+    total = words.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    counts = count_words(words.join(candidates, "word", "left_semi"))
+    return counts.filter(F.col("count") >= F.lit(support) * F.lit(total))

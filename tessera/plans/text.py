@@ -81,16 +81,13 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_config_k: int
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
-    """Tokens making up at least ``support`` of all non-empty tokens, with their counts.
+    """Non-empty tokens making up at least ``support`` of all non-empty tokens, with their counts.
 
-    Counting runs as a distributed hash aggregation with map-side combining; each task holds only
-    its share of the vocabulary and spills beyond memory, so memory stays bounded per task and the
-    reported ``est_count`` is the exact count.
+    Memory per task is bounded by a summary of ceil(1/support) counters; the candidates it keeps
+    are then counted exactly, so ``est_count`` is the true count (see ``frequent_words``).
     """
-    counts = ops.word_count(_lines(spark, tables_dir).select("line"), drop_empty=True).persist()
-    total = counts.agg(F.sum("count").alias("n"))
-    return (counts.join(F.broadcast(total), F.col("count") >= F.col("n") * F.lit(support))
-            .select("word", F.col("count").alias("est_count")))
+    tokens = ops.tokenize(_lines(spark, tables_dir).select("line"), drop_empty=True)
+    return ops.frequent_words(tokens, support).select("word", F.col("count").alias("est_count"))
 
 
 # DuckDB: the tokens of each line, by the same splitting rules.

@@ -84,3 +84,13 @@ def test_approx_distinct_words_within_bounds(spark, sf001):
         name = None if rec.file_name is None or rec.file_name != rec.file_name else rec.file_name
         est, n = got[name], rec.n
         assert abs(est - n) <= (5 if n < 100 else 0.05 * n), (name, est, n)
+
+
+def test_frequent_words_keep_every_heavy_word(spark):
+    # Made-up tokens: a few heavy words over a long tail of rare ones, spread over many partitions.
+    heavy = {"the": 3000, "of": 1200, "and": 700, "x": 101}
+    rows = [(w,) for w, c in heavy.items() for _ in range(c)] + [(f"w{i}",) for i in range(95000)]
+    tokens = spark.createDataFrame(rows, "word string").repartition(13)
+    got = {r["word"]: r["count"] for r in ops.frequent_words(tokens, 0.001).collect()}
+    n = len(rows)
+    assert got == {w: c for w, c in heavy.items() if c >= 0.001 * n}
