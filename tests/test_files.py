@@ -31,11 +31,10 @@ def test_pagerank_files_and_adjacency_reader(spark, tmp_path):
     path = _write(tmp_path / "pages.txt", ["a: b", "b: a, c", "c: a, d", "d: a"])
     got = {r["node"]: r["rank"] for r in files.pagerank_files(spark, path, 2, str(tmp_path / "w")).collect()}
     assert got == pytest.approx({"a": 1.308125, "b": 1.7225, "c": 0.575, "d": 0.394375})
-    two = _write(tmp_path / "adj" / "part-0.txt", ["x: y", "z:"])
+    _write(tmp_path / "adj" / "part-0.txt", ["x: y", "z:"])
     _write(tmp_path / "adj" / "part-1.txt", ["x: w,\tv "])
     merged = {r["src"]: list(r["links"]) for r in read_adjacency(spark, str(tmp_path / "adj")).collect()}
     assert merged == {"x": ["y", "w", "v"], "z": []}
-    assert two
 
 
 def test_feature_and_label_round_trip(spark, tmp_path):

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import gaussian as gs
 from tessera.operators.factors import top_k
 from tessera.plans import anomaly, recommend
 from tests.helpers import duck
