@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,7 +55,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return a DataFrame reading it.
 
     Iterative jobs call this every few rounds so that plans and lineage stay bounded and a lost
-    executor only costs the work since the last checkpoint.
+    executor only costs the work since the last checkpoint. The input is cached while the
+    checkpoint is written, since writing the checkpoint files would otherwise compute it a
+    second time.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
