@@ -9,9 +9,10 @@ The hashes of all windows are as large as the corpus itself, so they travel once
   document a hash belongs to is said once per document and bucket, and its place not at all.
 * A window that repeats within the batch is settled there. Only one hash speaks for it outside, so
   a passage that fills half of the corpus sends one hash per batch and no bucket outgrows others.
-* Each bucket counts its hashes and answers with one bit per hash, in the order in which they
-  came, and only to documents that have a repeated window in it.
-* Joined to its text, a document repeats the dealing and so knows which window each bit is for.
+* Each bucket counts its hashes and answers with one flag per hash, in the order in which they
+  came, and only to documents that have a repeated window in it. Answers travel packed by home, a
+  group of documents of bounded size.
+* Joined to its text, a document repeats the dealing and so knows which window each flag is for.
 
 A wrong cut needs two windows with equal 64-bit hashes: about one in 10^19 / (number of windows)
 windows.
@@ -20,10 +21,12 @@ windows.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,8 @@ from tessera.sources.tables import read_table
 WINDOW_WORDS = 35
 WINDOWS_PER_BATCH = 1_000_000
 CHARS_PER_BUCKET = 20_000_000
-SETTLED = -1  # bucket number of the bits for windows that repeat within their batch
+SETTLED = -1  # bucket number of the answers for windows that repeat within their batch
+ANSWERS = pa.schema([("home", pa.int32()), ("slot", pa.int32()), ("owners", pa.binary()), ("counts", pa.binary()), ("flags", pa.binary())])
 
 
 def _repeated(hashes: np.ndarray) -> np.ndarray:
@@ -51,7 +55,7 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _ask(window: int, buckets: int, per_batch: int):
-    """Rows for the buckets (``owners`` and ``counts`` say whose the first hashes are) and settled bits."""
+    """Rows for the buckets (``owners`` and ``counts`` say whose the first hashes are) and settled flags."""
     schema = pa.schema([("slot", pa.int32()), ("key", pa.int64()), ("owners", pa.binary()), ("counts", pa.binary()), ("data", pa.binary())])
 
     def deal(keys: list[int], parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -61,7 +65,7 @@ def _ask(window: int, buckets: int, per_batch: int):
         settled = _repeated(hashes)
         for key, start, end in zip(keys, ends - [len(p) for p in parts], ends):
             if settled[start:end].any():
-                rows.append((key % buckets, key, None, None, np.packbits(settled[start:end]).tobytes()))
+                rows.append((key % buckets, key, None, None, settled[start:end].tobytes()))
         owner = np.repeat(np.arange(len(keys), dtype=np.int32), [len(p) for p in parts])[~settled]
         asked, spoken = hashes[~settled], np.unique(hashes[settled])
         slot, spoken_slot = _bucket(asked, buckets), _bucket(spoken, buckets)
@@ -94,56 +98,54 @@ def _ask(window: int, buckets: int, per_batch: int):
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Count one bucket's hashes; ``key, bucket, bits`` for documents with a repeated one."""
-    keys, slots, bits = [], [], []
-    asked = []
-    for row in table.to_batches():
-        for slot, key, owners, counts, data in zip(*(c.to_pylist() for c in row.columns)):
-            if key is None:
-                asked.append((slot, np.frombuffer(owners, np.int64), np.frombuffer(counts, np.int32), np.frombuffer(data, np.uint64)))
-            else:
-                keys.append(key)
-                slots.append(SETTLED)
-                bits.append(data)
-    if asked:
-        found = _repeated(np.concatenate([a[3] for a in asked]))
-        start = 0
-        for slot, owners, counts, data in asked:
-            ends = start + np.cumsum(counts)
-            seen = np.append(0, np.cumsum(found[start:start + len(data)]))
-            some = np.flatnonzero(seen[ends - start] > seen[ends - start - counts])
-            for i in some.tolist():
-                keys.append(int(owners[i]))
-                slots.append(slot)
-                bits.append(np.packbits(found[ends[i] - counts[i]:ends[i]]).tobytes())
-            start += len(data)
-    return pa.table({"key": pa.array(keys, pa.int64()), "bucket": pa.array(slots, pa.int32()), "bits": pa.array(bits, pa.binary())})
-
-
-def repeated_windows(docs: DataFrame, window: int, buckets: int, per_batch: int = WINDOWS_PER_BATCH) -> DataFrame:
-    """``key, answers``: for rows with repeated windows, the answers of all buckets that hold one."""
-    asked = docs.select(row_key().alias("key"), "text").mapInArrow(
-        _ask(window, buckets, per_batch), "slot int, key bigint, owners binary, counts binary, data binary")
-    answers = asked.groupBy("slot").applyInArrow(_answer, "key bigint, bucket int, bits binary")
-    return answers.groupBy("key").agg(F.collect_list(F.struct("bucket", "bits")).alias("answers"))
+def _answer(buckets: int):
+    """Count one bucket's hashes; answers for the documents with a repeated one, packed by their home."""
+
+    def run(table: pa.Table) -> pa.Table:
+        slot = table.column("slot")[0].as_py()
+        asked = table.filter(pc.is_null(table.column("key")))
+        made = [(key % buckets, SETTLED, np.int64(key).tobytes(), np.int32(len(data)).tobytes(), data)
+                for key, data in zip(*(table.filter(pc.is_valid(table.column("key"))).column(c).to_pylist() for c in ("key", "data")))]
+        if asked.num_rows:
+            owners, counts, data = (np.frombuffer(b"".join(asked.column(c).to_pylist()), kind)
+                                    for c, kind in (("owners", np.int64), ("counts", np.int32), ("data", np.uint64)))
+            # behind the hashes with owners, each row may have some that speak for settled windows
+            sizes = np.array([len(x) for x in asked.column("data").to_pylist()]) // 8
+            owned = np.array([np.frombuffer(x, np.int32).sum() for x in asked.column("counts").to_pylist()], np.int64)
+            has_owner = np.repeat(np.tile([True, False], len(sizes)), np.stack([owned, sizes - owned], axis=1).ravel())
+            found = _repeated(data)[has_owner]
+            ends = np.cumsum(counts)
+            seen = np.append(0, np.cumsum(found))
+            some = np.flatnonzero(seen[ends] > seen[ends - counts])
+            home = owners[some] % buckets
+            order = np.argsort(home, kind="stable")
+            some, home = some[order], home[order]
+            for part in np.split(np.arange(len(some)), np.flatnonzero(np.diff(home)) + 1):
+                if len(part):
+                    docs = some[part]
+                    n = counts[docs]
+                    places = np.arange(n.sum()) + np.repeat(ends[docs] - np.cumsum(n), n)
+                    made.append((int(home[part[0]]), slot, owners[docs].tobytes(), n.tobytes(), found[places].tobytes()))
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*made), ANSWERS)] if made else [pa.array([], f.type) for f in ANSWERS], schema=ANSWERS)
+
+    return run
 
 
-def repeated_words(words: list[bytes], answers: list[dict], window: int, buckets: int) -> np.ndarray:
-    """True for every word that a repeated window covers."""
+def repeated_words(words: list[bytes], answers: list[tuple[int, np.ndarray]], window: int, buckets: int) -> np.ndarray:
+    """True for every word that a repeated window covers; ``answers`` are (bucket, flags) pairs."""
     hashes = rolling_hashes(word_hashes(words), window)
-    by_bucket = {a["bucket"]: np.unpackbits(np.frombuffer(a["bits"], np.uint8)).astype(bool) for a in answers}
+    by_bucket = dict(answers)
     if len(by_bucket) < len(answers):  # two answers of one bucket: the whole row occurs twice
         found = np.ones(len(hashes), bool)
     else:
-        found = by_bucket.pop(SETTLED, np.zeros(len(hashes), bool))[:len(hashes)].copy()
+        found = by_bucket.pop(SETTLED, np.zeros(len(hashes), bool)).copy()
         places = np.flatnonzero(~found)
         slot = _bucket(hashes[places], buckets)
         order = np.argsort(slot, kind="stable")
         places, slot = places[order], slot[order]
-        for b, bits in by_bucket.items():
+        for b, flags in by_bucket.items():
             own = places[np.searchsorted(slot, b):np.searchsorted(slot, b, "right")]
-            found[own] = bits[:len(own)]
+            found[own] = flags[:len(own)]
     steps = np.zeros(len(words) + 1, np.int64)
     starts = np.flatnonzero(found)
     np.add.at(steps, starts, 1)
@@ -161,22 +163,27 @@ def cut_words(text: bytes, cut: np.ndarray) -> bytes:
 
 
 def _cut(window: int, buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, n_words, n_removed = [], [], []
-            for text, answers in zip(byte_texts(batch), batch.column("answers").to_pylist()):
-                words = text.split()
-                removed = 0
-                if answers:
-                    cut = repeated_words(words, answers, window, buckets)
-                    removed = int(cut.sum())
-                    text = cut_words(text, cut)
-                texts.append(text)
-                n_words.append(len(words))
-                n_removed.append(removed)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
-                names=["row", "text", "n_words", "n_removed"])
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        by_key = defaultdict(list)
+        for _, slot, keys, counts, flags in zip(*(c.to_pylist() for c in answers.columns)):
+            end = 0
+            flags = np.frombuffer(flags, bool)
+            for key, n in zip(np.frombuffer(keys, np.int64).tolist(), np.frombuffer(counts, np.int32).tolist()):
+                by_key[key].append((slot, flags[end:end + n]))
+                end += n
+        texts, n_words, n_removed = [], [], []
+        for key, text in zip(docs.column("key").to_pylist(), docs.column("text").cast(pa.binary()).to_pylist()):
+            words = (text or b"").split()
+            removed = 0
+            if key in by_key:
+                cut = repeated_words(words, by_key[key], window, buckets)
+                removed = int(cut.sum())
+                text = cut_words(text, cut)
+            texts.append(text or b"")
+            n_words.append(len(words))
+            n_removed.append(removed)
+        return pa.table({"row": docs.column("row"), "text": pa.array(texts, pa.binary()).cast(pa.string()),
+                         "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())})
 
     return run
 
@@ -197,10 +204,14 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, per_batch: int = WI
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / CHARS_PER_BUCKET))
     others = [F.col(c) for c in docs.columns if c != "text"]
-    rows = docs.select(row_key().alias("key"), F.struct(*others).alias("row"), "text")
-    joined = rows.join(repeated_windows(docs, window, buckets, per_batch), "key", "left").select("row", "text", "answers")
-    row_type = joined.schema["row"].dataType.simpleString()
-    return joined.mapInArrow(_cut(window, buckets), f"row {row_type}, text string, n_words bigint, n_removed bigint")
+    asked = docs.select(row_key().alias("key"), "text").mapInArrow(
+        _ask(window, buckets, per_batch), "slot int, key bigint, owners binary, counts binary, data binary")
+    answers = asked.groupBy("slot").applyInArrow(_answer(buckets), "home int, slot int, owners binary, counts binary, flags binary")
+    key = row_key()
+    rows = docs.select(F.pmod(key, F.lit(buckets)).cast("int").alias("home"), key.alias("key"), F.struct(*others).alias("row"), "text")
+    row_type = rows.schema["row"].dataType.simpleString()
+    return (rows.groupBy("home").cogroup(answers.groupBy("home"))
+            .applyInArrow(_cut(window, buckets), f"row {row_type}, text string, n_words bigint, n_removed bigint"))
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
