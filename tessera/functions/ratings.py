@@ -14,8 +14,8 @@ RATING_LINE_PATTERN = r"^[0-9]+::[0-9]+::[1-5]::[0-9]+\z"
 
 ASCII_DIGITS_PATTERN = r"^[0-9]+\z"
 
-# Largest epoch second a timestamp can hold (9999-12-31 23:59:59 UTC).
-MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second a timestamp can hold: it counts microseconds in 64 bits.
+MAX_EPOCH_SECONDS = 9223372036854
 
 
 def is_digits(text: Column) -> Column:

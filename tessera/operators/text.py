@@ -91,7 +91,7 @@ def format_word_count_lines(counts: DataFrame) -> DataFrame:
 
 def parse_word_count_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Read ``(word,count)`` lines back. Words never contain a comma, which is a delimiter."""
-    pattern = r"^\((.*),(-?[0-9]+)\)\z"
+    pattern = r"(?s)^\((.*),(-?[0-9]+)\)\z"  # a word may hold a line terminator
     line = F.col(line_col)
     return lines.select(
         F.when(line.rlike(pattern), F.regexp_extract(line, pattern, 1))

@@ -60,7 +60,7 @@ def anomaly_files(spark: SparkSession, train_path: str, validation_path: str, la
 
 
 def recommender_files(spark: SparkSession, ratings_path: str, personal_path: str, catalog_path: str,
-                      out_dir: str | None = None, report: list | None = None, max_iter: int = 10) -> DataFrame:
+                      out_dir: str | None = None, report: list | None = None, max_iter: int = 100) -> DataFrame:
     """Tune, evaluate and recommend from rating and catalogue files (``run_recommender``)."""
     ratings = read_rating_lines(spark, ratings_path, keep_time=True)
     personal = read_rating_lines(spark, personal_path)

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 REG_PARAMS = [0.1, 1.0, 5.0, 10.0, 20.0]
 RANK = 10
-MAX_ITER = 10
+MAX_ITER = 100
 TOP_N = 10
 
 
@@ -323,7 +323,7 @@ def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_movies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """``movie_id, position, similar_id, similarity``: the n films with the closest learned factors.
+    """``movie_id, position, similar_id, similarity, title, similar_title``: the n films with the closest factors.
 
     Closeness is the cosine of the film factor vectors of a rank-10 model fitted on all current
     ratings (reg_param 0.1); a film is never listed as similar to itself.
@@ -333,7 +333,10 @@ def similar_movies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
                               lambda a, b: a + b))
     unit = model.items.select("movie_id", F.transform("factors", lambda x: x.cast("double") / norm).alias("factors"))
     best = top_k(unit, unit, n, user_col="movie_id", item_col="movie_id", exclude_self=True, out_item_col="similar_id")
-    return best.select("movie_id", "position", "similar_id", F.col("prediction").alias("similarity"))
+    titles = _catalog(spark, tables_dir).select("movie_id", "title")
+    return (best.join(titles, "movie_id", "left")
+            .join(titles.toDF("similar_id", "similar_title"), "similar_id", "left")
+            .select("movie_id", "position", "similar_id", F.col("prediction").alias("similarity"), "title", "similar_title"))
 
 
 @dataclass

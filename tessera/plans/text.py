@@ -22,13 +22,15 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count every token of all volumes and write ``(word,count)`` lines into a new folder.
 
-    The folder must not exist yet (the write fails rather than overwrite). Returns the counts as
-    read back from the written part files, so the result is what a consumer of the folder sees.
+    The folder must not exist yet (the write fails rather than overwrite). The counts are computed
+    once and stored as a table, which the lines are written from and which is returned.
     """
     out_dir = out_dir or new_dir(spark, "word-counts")
-    counts = ops.word_count(_lines(spark, tables_dir).select("line"))
+    table = new_dir(spark, "word-count-table")
+    ops.word_count(_lines(spark, tables_dir).select("line")).write.parquet(table)
+    counts = spark.read.parquet(table)
     ops.format_word_count_lines(counts).write.mode("errorifexists").text(out_dir)
-    return ops.parse_word_count_lines(spark.read.text(out_dir))
+    return counts
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +75,9 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_config_k: int
     tokens = ops.tokenize(_lines(spark, tables_dir), keep=["file_name"], drop_empty=True)
     sketches = tokens.groupBy("file_name").agg(F.hll_sketch_agg("word", lg_config_k).alias("sketch"))
     sketches = sketches.persist()
-    per_file = sketches.select("file_name", F.hll_sketch_estimate("sketch").alias("approx_distinct"))
+    volumes = _lines(spark, tables_dir).select("file_name").distinct()  # a volume may have blank tokens only
+    per_file = volumes.join(sketches, "file_name", "left").select(
+        "file_name", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).alias("approx_distinct"))
     overall = sketches.agg(F.hll_union_agg("sketch").alias("sketch")).select(
         F.lit(None).cast("string").alias("file_name"),
         F.hll_sketch_estimate("sketch").alias("approx_distinct"))

@@ -161,7 +161,9 @@ def read_catalog(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
     The title is the text between the first and the last ``::`` separators that delimit the id and
     the genres, kept exactly. A line with fewer than three fields fails the job.
     """
-    text = spark.read.option("encoding", encoding).text(path) if encoding.upper() != "UTF-8" else spark.read.text(path)
+    # the text reader takes UTF-8 only; as CSV with an unused separator a line is one column
+    text = spark.read.text(path) if encoding.upper() == "UTF-8" else spark.read.csv(
+        path, schema="value string", sep="\x01", quote="", encoding=encoding)
     line = F.col("value")
     fields = F.split(line, "::", -1)
     movie = F.get(fields, 0).try_cast("bigint")
