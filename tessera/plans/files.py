@@ -35,7 +35,7 @@ def word_count_files(spark: SparkSession, text_path: str, out_path: str) -> Data
 def pagerank_files(spark: SparkSession, adjacency_path: str, iterations: int, work_dir: str | None = None) -> DataFrame:
     """``node, rank`` after ``iterations`` rounds over the adjacency lines under ``adjacency_path``."""
     lines = read_lines_indexed(spark, adjacency_path).select(F.col("id").alias("line_id"), F.col("value").alias("line"))
-    edges = g.bucket_edges(g.edges_with_degree(g.link_targets(lines)), f"{work_dir or new_dir(spark, 'pagerank')}/edges")
+    edges = g.store_links(g.edges_with_degree(lines), f"{work_dir or new_dir(spark, 'pagerank')}/edges")
     return g.pagerank(edges, g.initial_ranks(g.link_sources(lines)), iterations)
 
 

@@ -38,7 +38,7 @@ def test_no_row_at_a_time_python(spark, sf0001):
 
 def test_rank_rounds_do_not_reshuffle_stored_edges(spark, sf0001, tmp_path):
     lines = spark.read.parquet(f"{sf0001}/adjacency_lines.parquet")
-    stored = g.bucket_edges(g.edges_with_degree(g.link_targets(lines)), str(tmp_path / "edges"), hot_degree=10**9)
+    stored = g.store_links(g.edges_with_degree(lines), str(tmp_path / "edges"))
     ranks = spark.createDataFrame([("a", 1.0)], "node string, rank double")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
