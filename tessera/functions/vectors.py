@@ -13,26 +13,21 @@ def element(features: Column, i: int) -> Column:
     return F.get(features, i)
 
 
-def vector_problem(features: Column, dim: int) -> Column:
+def vector_problem(features: Column, dim: int | Column) -> Column:
     """First reason a vector cannot be scored, NULL when it can.
 
     null_vector: the array is NULL; wrong_width: it has other than ``dim`` elements;
     null_element: an element is NULL; not_finite: an element is NaN or infinite.
-    The element checks are unrolled over ``dim`` so they compile into generated code.
     """
-    elems = [element(features, i) for i in range(dim)]
-    any_null = F.lit(False)
-    any_bad = F.lit(False)
-    for e in elems:
-        any_null = any_null | e.isNull()
-        # NaN sorts above every number in Spark, so abs(NaN) < inf is false, like abs(inf) < inf.
-        any_bad = any_bad | ~F.coalesce(F.abs(e) < F.lit(INFINITY), F.lit(True))
+    any_null = F.exists(features, lambda x: x.isNull())
+    # NaN sorts above every number in Spark, so abs(NaN) < inf is false, like abs(inf) < inf.
+    any_bad = F.exists(features, lambda x: ~(F.abs(x) < F.lit(INFINITY)))
     return (F.when(features.isNull(), "null_vector")
             .when(F.size(features) != dim, "wrong_width")
             .when(any_null, "null_element")
             .when(any_bad, "not_finite"))
 
 
-def is_valid_vector(features: Column, dim: int) -> Column:
+def is_valid_vector(features: Column, dim: int | Column) -> Column:
     """True when ``features`` has exactly ``dim`` elements, all non-NULL and finite."""
     return vector_problem(features, dim).isNull()

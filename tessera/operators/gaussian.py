@@ -1,10 +1,9 @@
 """Gaussian models of measurement vectors: fitting, scoring and their summary tables.
 
-Fitting is one aggregation pass over the rows: the count, each feature's mean and the sample
-covariance (divisor n - 1) of every pair i <= j, merged from per-partition partial states. Only
-the d x d result reaches the driver, where NumPy decomposes it; scoring then applies the model as
-a column expression of literals, so it runs in generated code with nothing broadcast but the
-constants.
+Fitting is one pass over the rows: every task reduces its vectors to a count, a mean and a matrix of
+summed products of deviations, and those are merged in two steps. Only a bounded number of d x d
+matrices reaches the driver, where NumPy decomposes the sum. Scoring is a column expression over
+the model's matrix. Both work for vectors of any width.
 
 The multivariate density tolerates a singular covariance S the way MLlib's Gaussian does:
 eigenvalues at or below ``eps * d * max_eigenvalue`` count as zero, the pseudo-inverse and the
@@ -15,14 +14,17 @@ pseudo-determinant use the others, and the constant keeps the full d:
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import element, is_valid_vector, vector_problem
+from tessera.functions.vectors import is_valid_vector, vector_problem
 
 MACHINE_EPSILON = float(np.finfo(float).eps)
 
@@ -43,13 +45,50 @@ def invalid_observations(df: DataFrame, dim: int, features_col: str = "features"
             .filter(F.col("reason").isNotNull()))
 
 
-def moments(df: DataFrame, dim: int, features_col: str = "features") -> DataFrame:
-    """One row: ``n``, ``mean_<i>`` and ``cov_<i>_<j>`` (i <= j, sample covariance) in one pass."""
-    xs = [element(F.col(features_col), i) for i in range(dim)]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(xs[i]).alias(f"mean_{i}") for i in range(dim)]
-    aggs += [F.covar_samp(xs[i], xs[j]).alias(f"cov_{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    return df.agg(*aggs)
+MERGED_PARTS = 64
+PARTS = pa.schema([("n", pa.int64()), ("mean", pa.list_(pa.float64())), ("scatter", pa.list_(pa.float64()))])
+
+
+def _merge(parts: Iterable[tuple[int, np.ndarray, np.ndarray]], dim: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, mean and summed products of deviations of all parts together."""
+    n, mean, scatter = 0, np.zeros(dim), np.zeros((dim, dim))
+    for m, other, more in parts:
+        shift = np.asarray(other) - mean
+        scatter = scatter + np.reshape(more, (dim, dim)) + np.outer(shift, shift) * (n * m / (n + m))
+        mean = mean + shift * (m / (n + m))
+        n += m
+    return n, mean, scatter
+
+
+def _batch_moments(batches: Iterable[pa.RecordBatch], dim: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        if batch.num_rows:
+            x = batch.column(0).flatten().to_numpy().reshape(-1, dim)
+            x0 = x[0]  # taken off first, so that a constant feature has a variance of exactly 0
+            mean = (x - x0).mean(axis=0)
+            centred = x - x0 - mean
+            yield len(x), x0 + mean, centred.T @ centred
+
+
+def _as_row(part: tuple[int, np.ndarray, np.ndarray]) -> list[pa.Array]:
+    return [pa.array([v], f.type) for v, f in zip((part[0], part[1], part[2].ravel()), PARTS)]
+
+
+def partial_moments(df: DataFrame, dim: int, features_col: str = "features") -> DataFrame:
+    """``n, mean, scatter`` of at most ``MERGED_PARTS`` parts of the rows, which all have valid vectors."""
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = _merge(_batch_moments(batches, dim), dim)
+        if part[0]:
+            yield pa.RecordBatch.from_arrays(_as_row(part), schema=PARTS)
+
+    def merged(table: pa.Table) -> pa.Table:
+        rows = zip(*(table.column(c).to_pylist() for c in PARTS.names))
+        return pa.Table.from_arrays(_as_row(_merge(rows, dim)), schema=PARTS)
+
+    columns = "n bigint, mean array<double>, scatter array<double>"
+    parts = df.select(F.col(features_col).cast("array<double>")).mapInArrow(reduced, columns)
+    return (parts.withColumn("part", F.spark_partition_id() % MERGED_PARTS)
+            .groupBy("part").applyInArrow(merged, columns))
 
 
 @dataclass(frozen=True)
@@ -65,11 +104,11 @@ class Moments:
 
     @staticmethod
     def of(df: DataFrame, dim: int, features_col: str = "features") -> "Moments":
-        """Aggregate ``df`` once; only d + d(d+1)/2 + 1 numbers reach the driver."""
-        row = moments(df, dim, features_col).first()
-        mean = [row[f"mean_{i}"] for i in range(dim)]
-        cov = [[row[f"cov_{min(i, j)}_{max(i, j)}"] for j in range(dim)] for i in range(dim)]
-        return Moments(int(row["n"]), mean, cov)
+        """Reduce ``df`` in one pass; a bounded number of partial results reaches the driver."""
+        n, mean, scatter = _merge(partial_moments(df, dim, features_col).collect(), dim)
+        if n < 2:
+            return Moments(n, mean.tolist() if n else [None] * dim, [[None] * dim] * dim)
+        return Moments(n, mean.tolist(), ((scatter + scatter.T) / (2 * (n - 1))).tolist())
 
     @property
     def dim(self) -> int:
@@ -107,6 +146,15 @@ def model_table(spark, mom: Moments) -> DataFrame:
                                  "n bigint, mean array<double>, cov array<array<double>>")
 
 
+def _constant(values: np.ndarray) -> Column:
+    """A vector or matrix as one constant, whatever its size."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>" if values.ndim == 1 else "array<array<double>>")
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
 @dataclass(frozen=True)
 class GaussianModel:
     """Mean and sample covariance of d features, with the pseudo-inverse factors used for scoring."""
@@ -138,20 +186,32 @@ class GaussianModel:
             raise ValueError("the covariance matrix has no eigenvalue above the tolerance")
         return vectors[:, keep] / np.sqrt(values[keep]), float(np.sum(np.log(values[keep])))
 
+    def _centred(self, features: Column) -> Column:
+        return F.zip_with(features, _constant(self.mean), lambda x, m: x - m)
+
     def log_density(self, features: Column) -> Column:
         """Column expression of the log density of a vector column under this model."""
         w, log_pdet = self.whitening()
-        centred = [element(features, i) - F.lit(float(self.mean[i])) for i in range(self.dim)]
-        maha = None
-        for k in range(w.shape[1]):
-            z = None
-            for i in range(self.dim):
-                term = centred[i] * F.lit(float(w[i, k]))
-                z = term if z is None else z + term
-            maha = z * z if maha is None else maha + z * z
         const = self.dim * math.log(2 * math.pi) + log_pdet
+
+        def distance(centred: Column) -> Column:
+            along = F.transform(_constant(w.T), lambda axis: _dot(centred, axis))
+            return F.aggregate(along, F.lit(0.0), lambda total, z: total + z * z)
+
+        # wrapped in an array so that the centred vector is computed once, not once per axis
+        maha = F.transform(F.array(self._centred(features)), distance)[0]
         return F.lit(-0.5) * (F.lit(const) + maha)
 
+    def contributions(self, features: Column) -> Column:
+        """What each feature adds to the squared distance from the mean, as an array; its sum is the distance."""
+        w, _ = self.whitening()
+
+        def shares(centred: Column) -> Column:
+            pulled = F.transform(_constant(w @ w.T), lambda row: _dot(centred, row))
+            return F.zip_with(centred, pulled, lambda v, p: v * p)
+
+        return F.transform(F.array(self._centred(features)), shares)[0]
+
     def log_density_numpy(self, x: np.ndarray) -> np.ndarray:
         """The same log density in NumPy, for checks on small inputs."""
         w, log_pdet = self.whitening()
@@ -160,7 +220,7 @@ class GaussianModel:
 
 
 def fit_gaussian(valid: DataFrame, dim: int, features_col: str = "features") -> GaussianModel:
-    """Fit the full-covariance Gaussian of ``valid`` rows; only d + d(d+1)/2 + 1 numbers are collected."""
+    """Fit the full-covariance Gaussian of ``valid`` rows."""
     return GaussianModel.from_moments(Moments.of(valid, dim, features_col))
 
 

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import vector_problem
+from tessera.functions.vectors import is_valid_vector, vector_problem
 from tessera.operators import gaussian as gs
 from tessera.operators import threshold as th
 from tessera.runtime import new_dir
@@ -141,6 +141,43 @@ def training_outliers(spark: SparkSession, tables_dir: str, epsilon: float = 1e-
     return scored.filter(F.col("density") < F.lit(epsilon)).select("obs_id", "host", "features", "log_density")
 
 
+def outlier_explanations(spark: SparkSession, tables_dir: str, epsilon: float = 1e-12) -> DataFrame:
+    """``obs_id, host, feature, value, z, contribution``: why each training outlier is one.
+
+    ``z`` is the feature's distance from its mean in standard deviations (NULL for a constant
+    feature); the contributions of an outlier sum to its squared distance from the mean.
+    """
+    train = _train(spark, tables_dir, "host")
+    model = gs.fit_gaussian(train, DIM)
+    features = F.col("features")
+    outliers = train.filter(F.exp(model.log_density(features)) < F.lit(epsilon))
+    each = outliers.select("obs_id", "host", F.posexplode(F.arrays_zip(features.alias("value"), model.contributions(features).alias("contribution"))))
+    mean, sd = (F.array(*map(F.lit, v.tolist()))[F.col("pos")] for v in (model.mean, model.cov.diagonal() ** 0.5))
+    value = F.col("col.value")
+    return each.select("obs_id", "host", F.col("pos").alias("feature"), value.alias("value"),
+                       F.try_divide(value - mean, sd).alias("z"), F.col("col.contribution").alias("contribution"))
+
+
+def embedding_anomaly_scores(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """``vec_id, log_density``: how usual each embedding is under a Gaussian fitted on all of them.
+
+    The most frequent width counts (the larger on ties); NULL, empty and non-finite vectors and
+    those of another width are left out and counted in the log. The mean and the covariance are
+    saved to ``model_dir``. Without any usable vector there are no rows.
+    """
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("features"))
+    widths = (rows.filter((F.size("features") > 0) & is_valid_vector(F.col("features"), F.size("features")))
+              .groupBy(F.size("features").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first())
+    if widths is None:
+        return spark.createDataFrame([], "vec_id bigint, log_density double")
+    valid = rows.filter(is_valid_vector(F.col("features"), widths["width"]))
+    moments = gs.Moments.of(valid, widths["width"])
+    model = gs.GaussianModel.from_moments(moments)
+    gs.model_table(spark, moments).coalesce(1).write.parquet(model_dir or new_dir(spark, "embedding-model"))
+    log.info("embeddings: width %d, %d valid, %d left out", widths["width"], model.n, rows.count() - model.n)
+    return valid.select("vec_id", model.log_density(F.col("features")).alias("log_density"))
+
+
 # Labels and thresholds -------------------------------------------------------------------------
 
 def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,6 +221,11 @@ def _multivariate_labelled(spark, tables_dir, train: DataFrame | None = None):
     return model, labelled
 
 
+def threshold_curve_multivariate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """F1 of the multivariate detector at each of the 1,001 grid thresholds."""
+    return th.threshold_curve(_multivariate_labelled(spark, tables_dir)[1].persist())
+
+
 def best_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``k, epsilon, f1``: the multivariate detector's best grid threshold."""
     labelled = _multivariate_labelled(spark, tables_dir)[1].persist()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import gaussian as gs
 from tessera.operators.factors import top_k
 from tessera.plans import anomaly, recommend
 from tests.helpers import duck
@@ -46,6 +47,43 @@ def test_training_outliers_match_numpy(spark, sf001):
         assert r["log_density"] == pytest.approx(by_id[r["obs_id"]], rel=1e-9)
 
 
+def test_gaussian_of_wide_vectors_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 100)) @ rng.normal(size=(100, 100)) + 50
+    x[:, 7] = 0.1  # a constant feature makes the covariance singular
+    df = spark.createDataFrame([(v,) for v in x.tolist()], "features array<double>").repartition(5)
+    model = gs.fit_gaussian(df, 100)
+    assert np.allclose(model.cov, np.cov(x, rowvar=False), rtol=1e-9, atol=1e-9) and model.cov[7, 7] == 0
+    got = [r[0] for r in df.select(model.log_density(F.col("features"))).collect()]
+    assert sorted(got) == pytest.approx(sorted(model.log_density_numpy(x)), rel=1e-9)
+
+
+def test_outlier_contributions_sum_to_the_distance(spark, sf001):
+    rows = anomaly.outlier_explanations(spark, sf001).toPandas()
+    outliers = {r["obs_id"]: r["log_density"] for r in anomaly.training_outliers(spark, sf001).collect()}
+    model = gs.GaussianModel.from_model_row(anomaly.gaussian_fit(spark, sf001).first())
+    const = 11 * math.log(2 * math.pi) + model.whitening()[1]
+    assert len(rows) == 11 * len(outliers) > 0
+    for obs_id, distance in rows.groupby("obs_id")["contribution"].sum().items():
+        assert distance == pytest.approx(-2 * outliers[obs_id] - const, rel=1e-6)
+    assert np.allclose(rows["z"], (rows["value"] - model.mean[rows["feature"]]) / np.sqrt(model.cov.diagonal()[rows["feature"]]))
+
+
+def test_embedding_scores_obey_the_trace_law(spark, sf0001, tmp_path):
+    scores = anomaly.embedding_anomaly_scores(spark, sf0001, str(tmp_path / "m")).toPandas()
+    model = anomaly.load_gaussian(spark, str(tmp_path / "m"))
+    w, log_pdet = model.whitening()
+    distances = -2 * scores["log_density"] - model.dim * math.log(2 * math.pi) - log_pdet
+    assert len(scores) == model.n and distances.sum() == pytest.approx((model.n - 1) * w.shape[1], rel=1e-6)
+
+
+def test_multivariate_curve_agrees_with_the_best_threshold(spark, sf001):
+    curve = anomaly.threshold_curve_multivariate(spark, sf001).toPandas().sort_values("k")
+    best = anomaly.best_threshold(spark, sf001).first()
+    assert curve["k"].tolist() == list(range(1001)) and curve["f1"].max() == best["f1"]
+    assert curve["tp"].is_monotonic_increasing and curve["fp"].is_monotonic_increasing
+
+
 def test_item_similarity_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     vecs = rng.normal(size=(120, 4))
