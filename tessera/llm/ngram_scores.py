@@ -19,36 +19,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import byte_texts, row_key, word_hashes
+from tessera.llm.text import byte_texts, mix, row_key, sized_batches, word_hashes
 from tessera.sources.tables import read_table
 
 BACKOFF = 0.4
 UNSEEN = 0.5  # occurrences credited to a word that is nowhere else
-PAIR = np.dtype([("before", np.int64), ("word", np.int64)])
+TEXT_BYTES = 8 << 20  # texts that a task takes apart at a time
 
 
-def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key, before, word, n``: the distinct word pairs of each text; the first word follows 0."""
-    for batch in batches:
-        for key, text in zip(batch.column("key").to_pylist(), byte_texts(batch)):
-            words = np.append(np.int64(0), word_hashes(text.lower().split()).view(np.int64))
-            pairs = np.empty(len(words) - 1, PAIR)
-            pairs["before"], pairs["word"] = words[:-1], words[1:]
-            pairs, n = np.unique(pairs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), key, np.int64)), pa.array(np.ascontiguousarray(pairs["before"])),
-                                              pa.array(np.ascontiguousarray(pairs["word"])), pa.array(n)], names=["key", "before", "word", "n"])
+def _pairs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every pair of neighbouring words in the text, and both words' hashes; the first word follows 0."""
+    words = np.append(np.uint64(0), word_hashes(text.lower().split()))
+    return mix(mix(words[:-1]) + words[1:]), words[:-1], words[1:]
 
 
-def pair_scores(pairs: DataFrame) -> DataFrame:
-    """``before, word, log_score`` of every distinct pair in ``before, word, n``."""
-    counts = pairs.groupBy("before", "word").agg(F.sum("n").alias("n_pair"))
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``pair, before, word, n``: distinct word pairs, counted over many texts at a time."""
+    for batch in sized_batches(batches, TEXT_BYTES):
+        hashes, before, word = (np.concatenate(part) for part in zip(*map(_pairs, byte_texts(batch))))
+        pair, first, n = np.unique(hashes, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(before[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(n)],
+                                         names=["pair", "before", "word", "n"])
+
+
+def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, pair, n``: the distinct word pairs of each text."""
+    for batch in sized_batches(batches, TEXT_BYTES):
+        found = [np.unique(_pairs(text)[0], return_counts=True) for text in byte_texts(batch)]
+        keys = np.repeat(batch.column("key").to_numpy(), [len(pair) for pair, _ in found])
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate([pair for pair, _ in found]).view(np.int64)),
+                                          pa.array(np.concatenate([n for _, n in found]))], names=["key", "pair", "n"])
+
+
+def pair_scores(docs: DataFrame) -> DataFrame:
+    """``pair, log_score`` of every distinct word pair in the texts of ``docs``."""
+    counts = (docs.select("text").mapInArrow(_pair_counts, "pair bigint, before bigint, word bigint, n bigint")
+              .groupBy("pair", "before", "word").agg(F.sum("n").alias("n_pair")))
     contexts = counts.groupBy("before").agg(F.sum("n_pair").alias("n_before"))
     words = counts.groupBy("word").agg(F.sum("n_pair").alias("n_word"))
     total = counts.agg(F.sum("n_pair").alias("n_all"))  # one row
     seen = (F.col("n_pair") - 1) / (F.col("n_before") - 1)
     backed_off = F.lit(BACKOFF) * F.greatest(F.col("n_word") - 1, F.lit(UNSEEN)) / F.col("n_all")
     return (counts.join(contexts, "before").join(words, "word").join(F.broadcast(total))
-            .select("before", "word", F.log(F.when(F.col("n_pair") > 1, seen).otherwise(backed_off)).alias("log_score")))
+            .select("pair", F.log(F.when(F.col("n_pair") > 1, seen).otherwise(backed_off)).alias("log_score")))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -60,9 +73,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     that vouches for the others. Other columns aren't read.
     """
     rows = docs.select(row_key().alias("key"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    pairs = rows.select("key", "text").mapInArrow(_word_pairs, "key bigint, before bigint, word bigint, n bigint")
+    pairs = rows.select("key", "text").mapInArrow(_text_pairs, "key bigint, pair bigint, n bigint")
     copies = rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
-    sums = (pairs.join(pair_scores(pairs), ["before", "word"]).groupBy("key")
+    sums = (pairs.join(pair_scores(rows), "pair").groupBy("key")
             .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("log_score")).alias("log_score"))
             .join(copies, "key")
             .select("key", (F.col("n_words") / F.col("copies")).cast("bigint").alias("n_words"), (F.col("log_score") / F.col("copies")).alias("log_score")))
