@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,8 +55,8 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
 def word_share_per_group(lines: DataFrame, group_col: str, line_col: str = "line") -> DataFrame:
     """Per group and word: ``count`` in the group and ``share`` of the word's total over all groups."""
     per_group = count_words(tokenize(lines, line_col, keep=[group_col]), by=[group_col])
-    total = F.sum("count").over(Window.partitionBy("word"))
-    return per_group.select(group_col, "word", "count", (F.col("count") / total).alias("share"))
+    totals = per_group.groupBy("word").agg(F.sum("count").alias("_total"))
+    return per_group.join(totals, "word").select(group_col, "word", "count", (F.col("count") / F.col("_total")).alias("share"))
 
 
 def line_profile(lines: DataFrame, group_col: str = "file_name", line_col: str = "line",
@@ -100,35 +99,14 @@ def parse_word_count_lines(lines: DataFrame, line_col: str = "value") -> DataFra
     )
 
 
-def _misra_gries(k: int):
-    """Per-task summary of at most ``k`` counters over the ``word`` column of the task's batches.
-
-    Counts of each batch are added to the summary; whenever more than ``k`` words are kept, the
-    (k+1)-th largest count is subtracted from all and words at or below zero are dropped. Every
-    word occurring more than n/(k+1) times among the task's n tokens survives.
-    """
-    def run(batches):
-        kept = pd.Series(dtype="int64")
-        for pdf in batches:
-            kept = kept.add(pdf["word"].value_counts(), fill_value=0)
-            if len(kept) > k:
-                cut = kept.nlargest(k + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        yield pd.DataFrame({"word": kept.index.astype(str), "kept": kept.to_numpy(dtype="int64")})
-    return run
-
-
 def frequent_words(tokens: DataFrame, support: float) -> DataFrame:
-    """``word, count`` of the words making up at least ``support`` of all tokens, counted exactly.
+    """``word, est_count`` of the words making up about ``support`` of all tokens or more.
 
-    First pass: each task summarises its tokens in at most ceil(1/support) counters
-    (``_misra_gries``), which keeps every word above the support within that task; a word above
-    the support overall is above it in at least one task. Second pass: only those candidates are
-    counted, with a semi-join and a hash aggregation over at most one summary per task.
+    One pass with a frequent-items sketch of at least 10/support words, whatever the number of distinct
+    words. An estimate is never below the true count and exceeds it by at most half of ``support``
+    of all tokens, so no word above the support is missed and none below half of it is listed.
     """
-    k = math.ceil(1 / support)
-    words = tokens.select("word")
-    candidates = words.mapInPandas(_misra_gries(k), "word string, kept long").select("word").distinct()
-    total = words.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    counts = count_words(words.join(candidates, "word", "left_semi"))
-    return counts.filter(F.col("count") >= F.lit(support) * F.lit(total))
+    k, tracked = math.ceil(2 / support), math.ceil(10 / support)
+    found = tokens.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(word, {k}, {tracked})").alias("items"))
+    return (found.select("n", F.explode("items").alias("i")).filter(F.col("i.count") >= F.lit(support) * F.col("n"))
+            .select(F.col("i.item").alias("word"), F.col("i.count").alias("est_count")))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tessera.functions.ratings import rating_status
 from tessera.operators import ratings as rt
 from tessera.operators.als import FactorModel, TuningResult, train_als, tune_als
-from tessera.operators.factors import top_k
+from tessera.operators.factors import fold_in, top_k
+from tessera.operators.ordinal import with_position
 from tessera.runtime import new_dir
 from tessera.sources.tables import read_table
 from tessera.sources.text import rating_lines
@@ -303,7 +304,7 @@ def recommend(model: FactorModel, users: DataFrame, catalog: DataFrame, n: int =
 
 
 def recommend_from_factors(user_factors: DataFrame, film_factors: DataFrame, users: DataFrame, catalog: DataFrame,
-                           n: int = TOP_N) -> DataFrame:
+                           n: int = TOP_N, decimals: int | None = None) -> DataFrame:
     """Top ``n`` catalogue films per user from stored factor tables (``user_id|movie_id, factors``).
 
     Only ``users`` are ranked and only catalogue films with factors are candidates; films the
@@ -311,7 +312,7 @@ def recommend_from_factors(user_factors: DataFrame, film_factors: DataFrame, use
     """
     user_f = user_factors.join(users.select("user_id").distinct(), "user_id", "left_semi")
     film_f = film_factors.join(catalog.select("movie_id"), "movie_id", "left_semi")
-    best = top_k(user_f, film_f, n)
+    best = top_k(user_f, film_f, n, decimals=decimals)
     return best.join(catalog.select("movie_id", "title"), "movie_id", "left").select(
         "user_id", "position", "movie_id", "title", "prediction")
 
@@ -322,6 +323,30 @@ def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend(tuned.best, tuned.best.users, _catalog(spark, tables_dir))
 
 
+def recommend_new_users(answers: DataFrame, film_factors: DataFrame, catalog: DataFrame, rank: int = 3,
+                        reg_param: float = 0.1) -> DataFrame:
+    """Top 10 catalogue films of users whose factors are worked out from their answers, without retraining."""
+    users = fold_in(answers, film_factors, rank, reg_param)
+    return recommend_from_factors(users, film_factors, users, catalog, decimals=9)
+
+
+def film_coverage(lists: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``position, movie_id, title, n_users, coverage``: how many of the top lists hold each catalogue film.
+
+    ``coverage`` is the share of catalogue films that are in any list, the same on every row.
+    """
+    films = (catalog.select("movie_id", "title").join(lists.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users")), "movie_id", "left")
+             .fillna(0, ["n_users"]))
+    placed = with_position(films, [F.desc("n_users"), F.asc("movie_id")]).withColumn("position", F.col("position") + 1)
+    share = placed.agg(F.avg((F.col("n_users") > 0).cast("double")).alias("coverage"))  # one row
+    return placed.join(F.broadcast(share)).select("position", "movie_id", "title", "n_users", "coverage")
+
+
+def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users' top 10 lists each catalogue film is in under the tuned model, most recommended first."""
+    return film_coverage(recommend_all_users(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 def similar_movies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """``movie_id, position, similar_id, similarity, title, similar_title``: the n films with the closest factors.
 

@@ -85,13 +85,8 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_config_k: int
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
-    """Non-empty tokens making up at least ``support`` of all non-empty tokens, with their counts.
-
-    Memory per task is bounded by a summary of ceil(1/support) counters; the candidates it keeps
-    are then counted exactly, so ``est_count`` is the true count (see ``frequent_words``).
-    """
-    tokens = ops.tokenize(_lines(spark, tables_dir).select("line"), drop_empty=True)
-    return ops.frequent_words(tokens, support).select("word", F.col("count").alias("est_count"))
+    """Non-empty tokens making up at least ``support`` of all of them, with estimated counts (see ``frequent_words``)."""
+    return ops.frequent_words(ops.tokenize(_lines(spark, tables_dir).select("line"), drop_empty=True), support)
 
 
 # DuckDB: the tokens of each line, by the same splitting rules.
@@ -138,11 +133,6 @@ SELECT file_name,
 FROM g GROUP BY file_name
 """
 
-APPROX_TOP_WORDS_SQL = f"""
-WITH c AS ({WORD_COUNT_NONEMPTY_SQL})
-SELECT word, count AS est_count FROM c WHERE count >= 0.001 * (SELECT sum(count) FROM c)
-"""
-
 
 def merge_word_counts(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
     """Merge the token counts of volumes not merged before into the stored counts at ``store_dir``.

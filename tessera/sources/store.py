@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest committed version of the table at ``path``, or None if there is none."""
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the newest committed version (older than ``before``, if given) of the table at ``path``, or None."""
     try:
         manifest = spark.read.parquet(f"{path}/manifest")
     except AnalysisException:
         return None
+    if before is not None:
+        manifest = manifest.filter(F.col("version") < before)
     row = manifest.agg(F.max("version").alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])
 

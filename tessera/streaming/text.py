@@ -8,22 +8,22 @@ from pyspark.sql.types import LongType, StringType
 from tessera.operators.text import word_count
 from tessera.runtime import new_dir
 from tessera.sources.tables import table_stream
-from tessera.streaming.sinks import current_rows, run_available, schema, update_log
+from tessera.streaming.sinks import current_rows, current_table, run_available, schema
 
 SCHEMA = schema(("word", StringType()), ("count", LongType()))
 
 
 def run_word_count(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Count the tokens of a stream of lines (column ``line``) into the update log at ``out_dir``.
+    """Count the tokens of a stream of lines (column ``line``) into the table at ``out_dir``.
 
-    The per-word totals live in the state store; each batch logs the words whose totals changed.
+    The per-word totals live in the state store; each batch stores the current table.
     """
-    run_available(update_log(word_count(lines.select("line")), out_dir, checkpoint_dir))
+    run_available(current_table(word_count(lines.select("line")), ["word"], out_dir, checkpoint_dir))
 
 
 def word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``word, count``: the current totals of a word-count update log."""
-    return current_rows(spark, out_dir, ["word"], SCHEMA)
+    """``word, count``: the current totals of a word-count stream."""
+    return current_rows(spark, out_dir, SCHEMA)
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import gaussian as gs
-from tessera.operators.factors import top_k
+from tessera.operators.factors import fold_in, top_k
 from tessera.plans import anomaly, recommend
 from tests.helpers import duck
 
@@ -130,3 +130,24 @@ def test_similar_movies_query_shape(spark, sf0001):
         assert [r["position"] for r in film_rows] == list(range(1, len(film_rows) + 1)) and len(film_rows) <= 10
         sims = [r["similarity"] for r in film_rows]
         assert sims == sorted(sims, reverse=True)
+
+
+def test_new_users_get_least_squares_factors(spark):
+    # Made-up film factors and answers; film 9 has no factors and user 3 answered only that one.
+    q = {1: [1.0, 2.0, -1.0], 2: [1.0, -3.0, 0.0], 4: [1.0, 0.5, 2.0]}
+    films = spark.createDataFrame(list(q.items()), "movie_id long, factors array<double>")
+    answers = {7: {1: 5.0, 2: 1.0, 4: 3.0, 9: 4.0}, 8: {2: 4.0}, 3: {9: 5.0}}
+    ratings = spark.createDataFrame([(u, m, r) for u, a in answers.items() for m, r in a.items()], "user_id long, movie_id long, rating double")
+    got = {r["user_id"]: r["factors"] for r in fold_in(ratings, films, 3, 0.1).collect()}
+    assert set(got) == {7, 8}
+    for user, factors in got.items():
+        known = [(q[m], r) for m, r in answers[user].items() if m in q]
+        a, b = np.array([x for x, _ in known]), np.array([r for _, r in known])
+        assert np.allclose(factors, np.linalg.solve(a.T @ a + 0.1 * len(b) * np.eye(3), a.T @ b))
+
+
+def test_film_coverage_counts_lists(spark):
+    lists = spark.createDataFrame([(1, 10), (1, 20), (2, 20)], "user_id long, movie_id long")
+    catalog = spark.createDataFrame([(30, "c"), (10, "a"), (20, "b"), (5, None)], "movie_id long, title string")
+    got = [tuple(r) for r in recommend.film_coverage(lists, catalog).orderBy("position").collect()]
+    assert got == [(1, 20, "b", 2, 0.5), (2, 10, "a", 1, 0.5), (3, 5, None, 0, 0.5), (4, 30, "c", 0, 0.5)]

@@ -56,7 +56,6 @@ def test_counts_sum_to_token_total(spark, sf001):
         ("top_words", plans.TOP_WORDS_SQL),
         ("word_count_per_file", plans.WORD_COUNT_PER_FILE_SQL),
         ("text_line_profile", plans.TEXT_LINE_PROFILE_SQL),
-        ("approx_top_words", plans.APPROX_TOP_WORDS_SQL),
     ],
 )
 def test_text_queries_match_duckdb(spark, request, table_set, name, sql):
@@ -91,6 +90,15 @@ def test_frequent_words_keep_every_heavy_word(spark):
     heavy = {"the": 3000, "of": 1200, "and": 700, "x": 101}
     rows = [(w,) for w, c in heavy.items() for _ in range(c)] + [(f"w{i}",) for i in range(95000)]
     tokens = spark.createDataFrame(rows, "word string").repartition(13)
-    got = {r["word"]: r["count"] for r in ops.frequent_words(tokens, 0.001).collect()}
+    got = {r["word"]: r["est_count"] for r in ops.frequent_words(tokens, 0.001).collect()}
     n = len(rows)
-    assert got == {w: c for w, c in heavy.items() if c >= 0.001 * n}
+    assert {w for w, c in heavy.items() if c >= 0.001 * n} <= set(got)
+    assert all(heavy.get(w, 1) <= est <= heavy.get(w, 1) + 0.0005 * n for w, est in got.items())
+
+
+def test_approx_top_words_within_bounds(spark, sf001):
+    true = dict(duck(sf001, plans.WORD_COUNT_NONEMPTY_SQL)[["word", "count"]].itertuples(index=False, name=None))
+    n = sum(true.values())
+    got = {r["word"]: r["est_count"] for r in plans.approx_top_words(spark, sf001).collect()}
+    assert {w for w, c in true.items() if c > 0.001 * n} <= set(got)
+    assert all(true[w] <= est <= true[w] + 0.0005 * n for w, est in got.items())
