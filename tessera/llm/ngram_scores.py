@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text import byte_texts, mix, row_key, sized_batches, word_hashes
+from tessera.runtime import new_dir
 from tessera.sources.tables import read_table
 
 BACKOFF = 0.4
@@ -55,6 +56,9 @@ def pair_scores(docs: DataFrame) -> DataFrame:
     """``pair, log_score`` of every distinct word pair in the texts of ``docs``."""
     counts = (docs.select("text").mapInArrow(_pair_counts, "pair bigint, before bigint, word bigint, n bigint")
               .groupBy("pair", "before", "word").agg(F.sum("n").alias("n_pair")))
+    path = new_dir(docs.sparkSession, "word-pair-counts")  # stored, as four aggregations and joins read them
+    counts.write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
     contexts = counts.groupBy("before").agg(F.sum("n_pair").alias("n_before"))
     words = counts.groupBy("word").agg(F.sum("n_pair").alias("n_word"))
     total = counts.agg(F.sum("n_pair").alias("n_all"))  # one row
