@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import gaussian as gs
 from tessera.operators import threshold as th
+from tessera.operators.ordinal import read_lines_indexed
 from tessera.plans import anomaly as plans
 from tests.helpers import assert_same_rows, duck
 
@@ -164,19 +165,32 @@ def test_density_quantiles_rank_error(spark, sf001):
         assert abs(rank - r["p"]) <= 0.001 + 1.0 / n
 
 
-def test_rate_per_host_counts(spark, odd):
-    got = plans.anomaly_rate_per_host(spark, odd).toPandas()
-    assert (got["n_flagged"] <= got["n_obs"]).all()
-    valid = duck(odd, f"SELECT host, count(*) AS n FROM ({plans._valid_sql('metrics_train')}) GROUP BY host")
-    assert dict(zip(got["host"], got["n_obs"])) == dict(zip(valid["host"], valid["n"]))
-
-
-def test_feature_export_lines_align(spark, sf001, tmp_path):
+def test_rate_per_host_matches_numpy(spark, odd):
+    epsilon = 1e-9
+    got = {r["host"]: r for r in plans.anomaly_rate_per_host(spark, odd, epsilon).collect()}
+    valid = duck(odd, f"SELECT host, obs_id, features FROM ({plans._valid_sql('metrics_train')})")
+    x = np.array(valid["features"].tolist())
+    d = x - x.mean(axis=0)
+    cov = np.cov(x, rowvar=False)
+    log_density = -0.5 * (np.einsum("ij,jk,ik->i", d, np.linalg.inv(cov), d) + np.linalg.slogdet(2 * np.pi * cov)[1])
+    valid["flagged"] = np.exp(log_density) < epsilon
+    every = duck(odd, "SELECT host, count(DISTINCT obs_id) AS n FROM metrics_train GROUP BY host").set_index("host")["n"]
+    assert set(got) == set(valid["host"]) and valid["flagged"].any()
+    for host, rows in valid.groupby("host"):
+        r = got[host]
+        assert (r["n_obs"], r["n_flagged"], r["n_invalid"]) == (len(rows), rows["flagged"].sum(), every[host] - len(rows))
+        assert r["rate"] == pytest.approx(rows["flagged"].mean())
+
+
+def test_feature_export_files_hold_the_table(spark, sf001, tmp_path):
     out = str(tmp_path / "export")
-    rows = plans.feature_export(spark, sf001, out).orderBy("position").collect()
-    feats = spark.read.text(f"{out}/features").collect()
-    assert len(feats) == len(rows) and [r["position"] for r in rows] == list(range(len(rows)))
-    assert [r["obs_id"] for r in rows] == sorted(r["obs_id"] for r in rows)
-    for r in rows[:50]:
-        assert [float(v) for v in r["feature_line"].split(",")] == pytest.approx(
-            [float(v) for v in r["feature_line"].split(",")], abs=0)
+    got = plans.feature_export(spark, sf001, out).orderBy("position").collect()
+    expected = duck(sf001, f"""
+        SELECT h.obs_id, h.features, l.label FROM ({plans._valid_sql('metrics_holdout')}) h
+        JOIN (SELECT DISTINCT obs_id, label FROM holdout_labels WHERE label IN (0, 1)) l USING (obs_id) ORDER BY h.obs_id""")
+    assert [(r["position"], r["obs_id"]) for r in got] == list(enumerate(expected["obs_id"]))
+    features = [r["value"] for r in read_lines_indexed(spark, f"{out}/features").orderBy("id").collect()]
+    labels = [r["value"] for r in read_lines_indexed(spark, f"{out}/labels").orderBy("id").collect()]
+    assert features == [r["feature_line"] for r in got] and labels == [r["label_line"] for r in got]
+    assert [[float(v) for v in line.split(",")] for line in features] == [list(f) for f in expected["features"]]
+    assert [int(v) for v in labels] == list(expected["label"])

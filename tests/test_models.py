@@ -151,3 +151,37 @@ def test_film_coverage_counts_lists(spark):
     catalog = spark.createDataFrame([(30, "c"), (10, "a"), (20, "b"), (5, None)], "movie_id long, title string")
     got = [tuple(r) for r in recommend.film_coverage(lists, catalog).orderBy("position").collect()]
     assert got == [(1, 20, "b", 2, 0.5), (2, 10, "a", 1, 0.5), (3, 5, None, 0, 0.5), (4, 30, "c", 0, 0.5)]
+
+
+def test_tuned_model_and_its_top_lists(spark, sf0001):
+    parts, tuned = recommend.tuned_model(spark, sf0001, max_iter=10)
+    log = tuned.log.orderBy("position").collect()
+    assert [r["reg_param"] for r in log] == recommend.REG_PARAMS
+    errors = [r["validation_rmse"] for r in log]
+    assert all(math.isfinite(e) and e > 0 for e in errors + [r["train_rmse"] for r in log])
+    assert [r["chosen"] for r in log] == [i == errors.index(min(errors)) for i in range(len(log))]
+    assert all(a <= b + 1e-6 for a, b in zip(errors[1:], errors[2:]))
+
+    users = {r["user_id"]: np.array(r["factors"], float) for r in tuned.best.users.collect()}
+    films = {r["movie_id"]: np.array(r["factors"], float) for r in tuned.best.items.collect()}
+    train = parts.train.select("user_id", "movie_id", "rating").toPandas()
+    assert set(users) == set(train["user_id"]) and set(films) == set(train["movie_id"])
+
+    catalog = spark.read.parquet(f"{sf0001}/movie_catalog.parquet")
+    known = sorted({r["movie_id"] for r in catalog.collect()} & set(films))
+    lists = recommend.recommend(tuned.best, tuned.best.users, catalog).toPandas()
+    assert len(lists) == min(10, len(known)) * len(users)
+    for user, rows in lists.groupby("user_id"):
+        best = sorted((-float(users[user] @ films[m]) for m in known))[:10]
+        rows = rows.sort_values("position")
+        assert np.allclose(-rows["prediction"], best) and rows["movie_id"].is_unique
+        assert all(np.isclose(users[user] @ films[m], p) for m, p in zip(rows["movie_id"], rows["prediction"]))
+
+
+def test_trained_factors_beat_the_mean(spark, sf001):
+    train = recommend.parts(spark, sf001).train.select("user_id", "movie_id", "rating").toPandas()
+    rows = recommend.als_train(spark, sf001).collect()
+    factors = {(r["kind"], r["id"]): np.array(r["factors"], float) for r in rows}
+    assert set(factors) == {("user", u) for u in train["user_id"]} | {("film", m) for m in train["movie_id"]}
+    errors = [factors["user", u] @ factors["film", m] - r for u, m, r in train.itertuples(index=False)]
+    assert np.sqrt(np.mean(np.square(errors))) < min(1.0, train["rating"].std(ddof=0))
