@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 1. A bounded number of labelled documents are the examples. Their terms are words and the first
-   letters of words, which stand for a word's other forms. Terms that make the toxic label much
-   likelier (lift and chi-squared test) form the vocabulary.
+   letters of words, which stand for a word's other forms. Terms that make the toxic label likelier
+   (sign of the association and chi-squared test) form the vocabulary.
 2. The examples' TF-IDF vectors form an inverted index. It is cut into blocks of examples, and for
    every term and block the highest weight is kept, which bounds the cosine in the block.
 3. A text visits blocks in order of that bound and stops when no other block can hold a nearer
@@ -29,7 +29,6 @@ EXAMPLES = 20_000
 MAX_TERMS = 5000
 LEAST_CHI2 = 30.0
 LEAST_DOCS = 5
-LEAST_LIFT = 3  # a term's documents are toxic this many times as often as all
 STEM_LETTERS = 4
 NEIGHBOURS = 15
 EVIDENCE = 3
@@ -156,7 +155,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
     chi2 = F.pow((a * d - b * c).cast("double"), 2) * size / ((a + b) * F.greatest(c + d, F.lit(1)) * F.lit(max(1, toxic) * max(1, size - toxic)).cast("double"))
     terms = (labelled.mapInArrow(_label_counts, "term string, n bigint, n_toxic bigint")
              .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-             .filter((F.col("n") >= LEAST_DOCS) & (F.col("n_toxic") * size >= LEAST_LIFT * toxic * F.col("n")))
+             .filter((F.col("n") >= LEAST_DOCS) & (F.col("n_toxic") * size > toxic * F.col("n")))
              .withColumn("chi2", chi2).filter(F.col("chi2") >= LEAST_CHI2)
              .orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect())
     vocabulary = {r["term"]: i for i, r in enumerate(terms)}

@@ -132,6 +132,15 @@ def test_toxicity_learns_from_labels(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, model).count() == 0
 
 
+def test_toxicity_is_told_apart_when_half_of_the_labels_are_toxic(spark):
+    # "grumblefoo" stands for an insult
+    texts = [(i, words(i, 60) + (" grumblefoo" if i % 2 else "")) for i in range(300)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.fit_examples(table, labels)
+    assert {r.doc_id for r in toxicity.drop_toxic(table, model).collect()} == set(range(0, 300, 2))
+
+
 def test_block_bounds_keep_nearest_examples_exact():
     rng = random.Random(3)
     examples = [(i, i % 2, Counter(rng.choices(range(30), k=rng.randint(1, 6)))) for i in range(500)]
