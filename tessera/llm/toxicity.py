@@ -1,20 +1,21 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-1. A bounded number of labelled documents are the examples. Their terms are words and the first
-   letters of words, which stand for a word's other forms. Terms that make the toxic label likelier
-   (sign of the association and chi-squared test) form the vocabulary.
-2. The examples' TF-IDF vectors form an inverted index. It is cut into blocks of examples, and for
-   every term and block the highest weight is kept, which bounds the cosine in the block.
-3. A text visits blocks in order of that bound and stops when no other block can hold a nearer
-   example, so its neighbours are exact. They vote with weights that fall with distance, to zero
-   without a common term; the base rate has one vote, which decides where all neighbours are far.
+1. A bounded number of labelled documents are the examples. Their terms are all their words and the
+   first letters of words, which stand for a word's other forms.
+2. Every term has its TF-IDF weight. Terms that depend on the label weigh more, by the part of their
+   log odds ratio that chance doesn't explain. It means the same at every share of toxic labels.
+3. The cosines of a text with all examples are a matrix product over the frequent terms plus a sum
+   over an inverted index of the others. Single precision finds the candidates, double precision
+   ranks them, so a text's neighbours are exact.
+4. Neighbours vote with weights that fall with distance, to zero without a common term; the base
+   rate has one vote, which decides where all neighbours are far.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,118 +24,143 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.language import fold
+from tessera.llm.text import word_hashes
 from tessera.sources.tables import read_table
 
 EXAMPLES = 20_000
-MAX_TERMS = 5000
-LEAST_CHI2 = 30.0
-LEAST_DOCS = 5
+EMPHASIS = 30  # added to a term's weight of 1 for each unit of its certain log odds ratio
+CERTAIN = 3  # standard errors that are taken off a log odds ratio
 STEM_LETTERS = 4
 NEIGHBOURS = 15
 EVIDENCE = 3
 NEAR = 0.1  # added to a neighbour's distance before it is turned into a weight
-BLOCK = 64
+FREQUENT = 1 / 16  # share of the examples from which a term belongs to the matrix
+TEXTS = 128  # multiplied with the matrix at a time
+ROUNDING = 1e-5  # more than the error of a cosine in single precision
 REJECTED_FROM = 0.5
 WORD = re.compile(r"[^\W_]+")
 EVIDENCE_TYPE = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
 
 
-def _stem(word: str) -> str:
-    return word[:STEM_LETTERS] + "*"
+def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the text's distinct terms, and how often each occurs."""
+    words = WORD.findall((text or "").lower())
+    found = Counter(words)
+    found.update([word[:STEM_LETTERS] + "*" for word in words])
+    return word_hashes(found), np.fromiter(found.values(), np.int64, len(found))
 
 
-def text_terms(text: str | None, vocabulary: dict[str, int] | None = None) -> Counter:
-    """Occurrences of the text's terms, or only of those in ``vocabulary``, by their number there."""
-    words = WORD.findall((text or "").lower())
-    if vocabulary is None:
-        return Counter(words) + Counter(map(_stem, words))
-    known = {w for w in set(words) if w in vocabulary or _stem(w) in vocabulary}
-    found: Counter = Counter()
-    if known:
-        for word in words:
-            if word in known:
-                found.update(vocabulary[t] for t in (word, _stem(word)) if t in vocabulary)
-    return found
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one after the other."""
+    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
 class NearestExamples:
-    """Block-max inverted index over labelled examples; holds at most ``EXAMPLES`` short vectors."""
+    """Index over the vectors of at most about ``EXAMPLES`` labelled examples.
+
+    ``terms`` are the sorted hashes of all terms and ``idf`` their weights. An example is its id, its
+    label and the occurrences of its terms by their number.
+    """
 
-    def __init__(self, terms: list[str], idf: np.ndarray, examples: list[tuple[int, int, dict[int, int]]], base_rate: float, rate_without: float):
-        self.vocabulary = {t: i for i, t in enumerate(terms)}
-        self.idf, self.base_rate, self.rate_without = idf, base_rate, rate_without
+    def __init__(self, terms: Sequence, idf: np.ndarray, examples: Iterable[tuple[int, int, dict[int, int]]], base_rate: float, rate_without: float):
+        self.terms, self.idf, self.base_rate, self.rate_without = terms, idf, base_rate, rate_without
         vectors = [(doc_id, toxic, *self._vector(found)) for doc_id, toxic, found in examples]
-        vectors.sort(key=lambda v: (v[2][v[3].argmax()], v[0]))  # alike examples share blocks, which tightens the bounds
         self.ids = np.array([v[0] for v in vectors], np.int64)
         self.toxic = np.array([v[1] for v in vectors], np.int32)
-        blocks = max(1, -(-len(vectors) // BLOCK))
-        term = np.concatenate([v[2] for v in vectors] or [np.empty(0, np.int64)])
-        place = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
-        weight = np.concatenate([v[3] for v in vectors] or [np.empty(0)])
-        order = np.lexsort((place, term))
-        self.place, self.weight = place[order] % BLOCK, weight[order]
-        cell = term[order] * blocks + place[order] // BLOCK
-        self.start = np.searchsorted(cell, np.arange(len(terms) * blocks + 1))
-        self.highest = np.zeros(len(terms) * blocks)
-        np.maximum.at(self.highest, cell, self.weight)
-        self.highest = self.highest.reshape(len(terms), blocks)
-        self.blocks = blocks
-        self.seen: dict = {}
+        self.length = np.array([len(v[2]) for v in vectors], np.int64)
+        self.term = np.concatenate([v[2] for v in vectors] or [np.empty(0)]).astype(np.int32)
+        self.weight = np.concatenate([v[3] for v in vectors] or [np.empty(0)])
+        self.first = np.cumsum(self.length) - self.length
+        self.matrix = None
 
     def _vector(self, found: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(found), np.int64)
-        weights = (1 + np.log([found[t] for t in terms.tolist()])) * self.idf[terms]
+        return self._weighted(np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found)))
+
+    def _weighted(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = (1 + np.log(counts)) * self.idf[terms]
         return terms, weights / np.sqrt((weights ** 2).sum())
 
+    def _build(self) -> None:
+        """The matrix and the inverted index; built where they are used, as they repeat the vectors."""
+        n = len(self.ids)
+        held = np.bincount(self.term, minlength=len(self.idf))
+        frequent = held > FREQUENT * n
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        place = np.repeat(np.arange(n, dtype=np.int32), self.length)
+        dense = frequent[self.term]
+        self.matrix = np.zeros((frequent.sum(), n), np.float32)
+        self.matrix[self.column[self.term[dense]], place[dense]] = self.weight[dense]
+        rest = np.flatnonzero(~dense)
+        rest = rest[np.argsort(self.term[rest], kind="stable")]
+        self.place, self.share = place[rest], self.weight[rest].astype(np.float32)
+        self.held = np.where(frequent, 0, held)
+        self.start = np.cumsum(self.held) - self.held
+        self.query = np.zeros(len(self.idf))
+
+    def _nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if self.matrix is None:
+            self._build()
+        queries = np.zeros((len(vectors), len(self.matrix)), np.float32)
+        for query, (terms, weights) in zip(queries, vectors):
+            dense = self.column[terms] >= 0
+            query[self.column[terms[dense]]] = weights[dense]
+        used = np.flatnonzero(queries.any(axis=0))
+        for cosines, (terms, weights) in zip(queries[:, used] @ self.matrix[used], vectors):
+            held = self.held[terms]
+            at = _ranges(self.start[terms], held)
+            cosines += np.bincount(self.place[at], self.share[at] * np.repeat(weights.astype(np.float32), held), len(cosines))
+            least = np.partition(cosines, -k)[-k] - ROUNDING if len(cosines) > k else 0
+            places = np.flatnonzero((cosines > 0) & (cosines >= least))
+            yield self._ranked(places, terms, weights, k)
+
+    def _ranked(self, places: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        if not len(places):
+            return places, np.empty(0)
+        self.query[terms] = weights
+        length = self.length[places]
+        at = _ranges(self.first[places], length)
+        cosines = np.add.reduceat(self.query[self.term[at]] * self.weight[at], np.cumsum(length) - length)
+        self.query[terms] = 0
+        best = np.lexsort((self.ids[places], -cosines.round(12)))[:k]
+        return places[best], cosines[best]
+
     def nearest(self, found: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples that share a term, nearest first, ties to the smaller id."""
-        terms, weights = self._vector(found)
-        bounds = weights @ self.highest[terms]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(cosines) == k and bounds[block] < cosines[-1] - 1e-12):
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                a, b = self.start[term * self.blocks + block], self.start[term * self.blocks + block + 1]
-                scores[self.place[a:b]] += weight * self.weight[a:b]
-            hit = np.flatnonzero(scores)
-            places = np.append(places, hit + block * BLOCK)
-            cosines = np.append(cosines, scores[hit])
-            best = np.lexsort((self.ids[places], -cosines.round(12)))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """Probability that the text is toxic, and its nearest examples as evidence."""
-        found = text_terms(text, self.vocabulary)
-        if not found:
-            return self.rate_without, []
-        known = tuple(sorted(found.items()))
-        if known not in self.seen:
-            places, cosines = self.nearest(found)
-            votes = 1 / (1 - np.minimum(cosines, 1) + NEAR) - 1 / (1 + NEAR)
-            score = (votes @ self.toxic[places] + self.base_rate) / (votes.sum() + 1)
-            evidence = [{"doc_id": int(self.ids[p]), "similarity": float(c), "toxic": int(self.toxic[p])}
-                        for p, c in zip(places[:EVIDENCE], cosines)]
-            if len(self.seen) > 10_000:
-                self.seen.clear()
-            self.seen[known] = float(score), evidence
-        return self.seen[known]
-
-
-def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``term, n, n_toxic``: in how many of a batch's documents a term is."""
+        return next(self._nearest([self._vector(found)], k))
+
+    def scores(self, texts: list[str | None]) -> list[tuple[float, list[dict]]]:
+        """For every text the probability that it is toxic, and its nearest examples as evidence."""
+        scored: dict[str | None, tuple[float, list[dict]]] = dict.fromkeys(texts, (self.rate_without, []))
+        distinct = list(scored)
+        for start in range(0, len(distinct) if len(self.ids) else 0, TEXTS):
+            known, vectors = [], []
+            for text in distinct[start:start + TEXTS]:
+                hashes, counts = text_terms(text)
+                terms = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+                found = self.terms[terms] == hashes
+                if found.any():
+                    known.append(text)
+                    vectors.append(self._weighted(terms[found], counts[found]))
+            for text, (places, cosines) in zip(known, self._nearest(vectors, NEIGHBOURS)):
+                votes = 1 / (1 - np.minimum(cosines, 1) + NEAR) - 1 / (1 + NEAR)
+                evidence = [{"doc_id": int(self.ids[p]), "similarity": float(c), "toxic": int(self.toxic[p])}
+                            for p, c in zip(places[:EVIDENCE], cosines)]
+                scored[text] = float((votes @ self.toxic[places] + self.base_rate) / (votes.sum() + 1)), evidence
+        return [scored[text] for text in texts]
+
+
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n: Counter = Counter()
-        n_toxic: Counter = Counter()
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            terms = text_terms(text).keys()
-            n.update(terms)
-            if toxic:
-                n_toxic.update(terms)
-        yield pa.RecordBatch.from_arrays([pa.array(list(n), pa.string()), pa.array(list(n.values()), pa.int64()),
-                                          pa.array([n_toxic[t] for t in n], pa.int64())], names=["term", "n", "n_toxic"])
+        found = [text_terms(text) for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array([f[0].view(np.int64) for f in found], pa.list_(pa.int64())),
+                                          pa.array([f[1] for f in found], pa.list_(pa.int64())).cast(pa.list_(pa.int32()))], names=["doc_id", "toxic", "terms", "counts"])
+
+
+def _emphasis(n: np.ndarray, n_toxic: np.ndarray, size: int, toxic: int) -> np.ndarray:
+    """Factor of a term's weight, from the log odds ratio of the label with and without the term."""
+    cells = [n_toxic + 0.5, n - n_toxic + 0.5, toxic - n_toxic + 0.5, size - toxic - n + n_toxic + 0.5]
+    a, b, c, d = cells
+    return 1 + EMPHASIS * np.maximum(0, np.abs(np.log(a * d / (b * c))) - CERTAIN * np.sqrt(sum(1 / cell for cell in cells)))
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> NearestExamples:
@@ -147,45 +173,39 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
     share = min(1.0, examples / max(1, valid.count()))
     chosen = valid.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # about `examples` rows of two numbers
-    size, toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    rows = (labelled.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"), "text")
+            .mapInArrow(_example_terms, "doc_id bigint, toxic int, terms array<bigint>, counts array<int>").toArrow().combine_chunks())
+    size = rows.num_rows
     if not size:
         return NearestExamples([], np.empty(0), [], 0.0, 0.0)
-    a, b = F.col("n_toxic"), F.col("n") - F.col("n_toxic")
-    c, d = F.lit(toxic) - a, F.lit(size - toxic) - b
-    chi2 = F.pow((a * d - b * c).cast("double"), 2) * size / ((a + b) * F.greatest(c + d, F.lit(1)) * F.lit(max(1, toxic) * max(1, size - toxic)).cast("double"))
-    terms = (labelled.mapInArrow(_label_counts, "term string, n bigint, n_toxic bigint")
-             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-             .filter((F.col("n") >= LEAST_DOCS) & (F.col("n_toxic") * size > toxic * F.col("n")))
-             .withColumn("chi2", chi2).filter(F.col("chi2") >= LEAST_CHI2)
-             .orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect())
-    vocabulary = {r["term"]: i for i, r in enumerate(terms)}
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_terms(t, vocabulary) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array([list(f) for f in found], pa.list_(pa.int32())),
-                                              pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))], names=["doc_id", "toxic", "terms", "counts"])
-
-    rows = (labelled.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"), "text")
-            .mapInArrow(vectors, "doc_id bigint, toxic int, terms array<int>, counts array<int>").collect())
-    without = [r["toxic"] for r in rows if not r["terms"]]
-    idf = np.log([(1 + size) / (1 + r["n"]) for r in terms]) + 1
-    return NearestExamples([r["term"] for r in terms], idf, [(r["doc_id"], r["toxic"], dict(zip(r["terms"], r["counts"]))) for r in rows if r["terms"]],
-                           toxic / size, sum(without) / max(1, len(without)))
+    ids, labelled_toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+    length = pc.list_value_length(rows["terms"]).to_numpy()
+    hashes, counts = pc.list_flatten(rows["terms"]).to_numpy().view(np.uint64), pc.list_flatten(rows["counts"]).to_numpy()
+    terms = np.unique(hashes)
+    numbers = np.searchsorted(terms, hashes).astype(np.int32)
+    toxic = int(labelled_toxic.sum())
+    n = np.bincount(numbers, minlength=len(terms))
+    n_toxic = np.bincount(numbers[np.repeat(labelled_toxic == 1, length)], minlength=len(terms))
+    weights = (np.log((1 + size) / (1 + n)) + 1) * _emphasis(n, n_toxic, size, toxic)
+    ends = np.cumsum(length)
+    found = ((i, t, dict(zip(numbers[end - m:end].tolist(), counts[end - m:end].tolist())))
+             for i, t, m, end in zip(ids.tolist(), labelled_toxic.tolist(), length.tolist(), ends.tolist()) if m)
+    without = labelled_toxic[length == 0]
+    return NearestExamples(terms, weights, found, toxic / size, float(without.sum() / max(1, len(without))))
 
 
 def score_toxicity(docs: DataFrame, model: NearestExamples) -> DataFrame:
     """``row, score, evidence`` for every row of ``docs``; ``row`` holds its columns.
 
-    Only the text decides. A text without a term of the vocabulary, such as a null or empty one,
-    gets the share of toxic ones among such examples and no evidence. ``score`` is 0 for all if
+    Only the text decides. A text without a term of any example, such as a null or empty one, gets
+    the share of toxic ones among the examples without terms, or 0, and no evidence. ``score`` is 0 for all if
     nothing was labelled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the number of examples and terms
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(t) for t in pc.struct_field(batch.column("row"), "text").to_pylist()]
+            found = shared.value.scores(pc.struct_field(batch.column("row"), "text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], EVIDENCE_TYPE)],
                                              names=["row", "score", "evidence"])
 

@@ -141,6 +141,17 @@ def test_toxicity_is_told_apart_when_half_of_the_labels_are_toxic(spark):
     assert {r.doc_id for r in toxicity.drop_toxic(table, model).collect()} == set(range(0, 300, 2))
 
 
+def test_toxicity_compares_whole_texts(spark):
+    # "grumblefoo" stands for an insult; text 0 is labelled toxic without one
+    texts = [(i, words(i, 60) + (" grumblefoo" if i % 5 == 1 else "")) for i in range(200)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i == 0 or i % 5 == 1)) for i in range(200)], "doc_id long, toxic int")
+    copies = spark.createDataFrame([(1000, texts[0][1] + " more"), (1002, texts[2][1] + " more")], "doc_id long, text string")
+    found = {r.row.doc_id: r for r in toxicity.score_toxicity(copies, toxicity.fit_examples(table, labels)).collect()}
+    assert [found[i].evidence[0].doc_id for i in (1000, 1002)] == [0, 2]
+    assert found[1000].score >= 0.5 > found[1002].score
+
+
 def test_block_bounds_keep_nearest_examples_exact():
     rng = random.Random(3)
     examples = [(i, i % 2, Counter(rng.choices(range(30), k=rng.randint(1, 6)))) for i in range(500)]
