@@ -1,7 +1,7 @@
 """Main text of web pages, by consensus of the pages of a host.
 
-1. Every page scores its containers by the text below them, without links and boilerplate, and names
-   the generalised path (tags and classes without digits) of the smallest one that holds most of it.
+1. Every page names the generalised path (tags and classes without digits) of the smallest container
+   that holds all its text blocks other than links and boilerplate.
 2. Spark counts these votes per host and path.
 3. Every page is read again and its text taken from the containers on its host's winning path. A
    page that has none uses its own choice.
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-MOST = 2 / 3
 #: A comment, an element whose content isn't page text, a declaration, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -121,14 +120,14 @@ def read_page(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
 
 
 def main_container(containers: list[Container], blocks: list[tuple[int, str, int]]) -> int:
-    """The smallest container that holds most of the page's text outside links."""
-    score: dict[int, int] = defaultdict(int)
-    for at, text, linked in blocks:
-        gain = max(0, len(text) - linked)
+    """The smallest container that holds every block that isn't mostly links, or every block if all are."""
+    article = [at for at, text, linked in blocks if 2 * linked <= len(text)] or [at for at, _, _ in blocks]
+    held: dict[int, int] = defaultdict(int)
+    for at in article:
         while at >= 0:
-            score[at] += gain
+            held[at] += 1
             at = containers[at].parent
-    return max((at for at, held in score.items() if held >= MOST * score[0]), default=0)
+    return max((at for at, n in held.items() if n == len(article)), default=0)
 
 
 def vote(page: str | None) -> str | None:

@@ -221,6 +221,14 @@ def test_page_text_is_the_article(spark):
     assert extraction.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_page_text_keeps_headline_and_lead_outside_the_body():
+    page = ("<nav><a href='/'>Home</a></nav><article><h1>Headline</h1><p>Lead</p><div class=body><p>" + "First part. " * 20 + "<p>"
+            + "Second part. " * 20 + "</div></article><ul><li><a href='/1'>Another page</a></ul>")
+    assert extraction.vote(page) == ">article"
+    assert extraction.main_text(page, extraction.vote(page)).split("\n")[:2] == ["Headline", "Lead"]
+    assert "Another page" not in extraction.main_text(page, extraction.vote(page))
+
+
 def test_conversations_are_repaired_at_least_cost(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
