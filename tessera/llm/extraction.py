@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
+MOST = 2 / 3  # of the page's text outside links: what holds it is no boilerplate, whatever its name
 #: A comment, an element whose content isn't page text, a declaration, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -36,12 +37,14 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
 #: Elements and words of class, id or role that mark what isn't the article.
-BOILERPLATE_TAGS = frozenset("aside button datalist dialog footer form head header menu nav object select".split())
+BOILERPLATE_TAGS = frozenset("aside button datalist dialog footer head header menu nav object select".split())
 BOILERPLATE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split())
+#: Names of readers' comments, which can be longer than the article.
+COMMENTS = frozenset("comment comments disqus replies".split())
 #: An open element that the start of another one ends.
 ENDED_BY = {"p": frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section "
@@ -52,26 +55,31 @@ ENDED_BY = {"p": frozenset(
 class Container:
     """An open or closed block element: its generalised path and the number of its parent."""
 
-    __slots__ = ("tag", "path", "parent", "boilerplate")
+    __slots__ = ("tag", "path", "parent", "boilerplate", "doubtful")
 
     def __init__(self, tag: str, attributes: str, parent: int, above: Container | None):
         words: list[str] = []
+        names: list[str] = []
         classes = ""
         for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
             value = "".join(values).lower()
             words += re.split(r"[^a-z]+", value)
+            names += value.split()
             if name.lower() == "class":
                 classes = ".".join(sorted(re.sub(r"\d+", "", value).split()))
         self.tag, self.parent = tag, parent
         self.path = (f"{above.path}>" if above else "") + (f"{tag}.{classes}" if classes else tag)
-        self.boilerplate = bool(above and above.boilerplate) or tag in BOILERPLATE_TAGS or (
-            tag not in ("html", "body") and not BOILERPLATE_WORDS.isdisjoint(words))
+        named = tag not in ("html", "body")
+        self.boilerplate = bool(above and above.boilerplate) or tag in BOILERPLATE_TAGS or (named and not COMMENTS.isdisjoint(names))
+        self.doubtful = tag == "form" or (named and not BOILERPLATE_WORDS.isdisjoint(words))
 
 
 def read_page(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
     """The page's containers, and its text blocks as (container, text, characters in links).
 
-    A block is the text between two block-level tags. Boilerplate gives no blocks.
+    A block is the text between two block-level tags. Boilerplate gives no blocks. Forms and containers
+    with a word of boilerplate in their names are boilerplate unless they hold most of the page's text,
+    as layout wrappers do.
     """
     containers = [Container("", "", -1, None)]
     blocks: list[tuple[int, str, int]] = []
@@ -116,7 +124,20 @@ def read_page(page: str) -> tuple[list[Container], list[tuple[int, str, int]]]:
     if not containers[current].boilerplate:
         pieces.append(page[last:])
     end_block()
-    return containers, blocks
+    return containers, _without_boilerplate(containers, blocks)
+
+
+def _without_boilerplate(containers: list[Container], blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    if not any(c.doubtful for c in containers):
+        return blocks
+    held = [0] * len(containers)
+    for at, text, linked in blocks:
+        held[at] += max(0, len(text) - linked)
+    for at in range(len(containers) - 1, 0, -1):  # parents come first
+        held[containers[at].parent] += held[at]
+    for at, container in enumerate(containers[1:], 1):
+        container.boilerplate |= containers[container.parent].boilerplate or (container.doubtful and held[at] <= MOST * held[0])
+    return [block for block in blocks if not containers[block[0]].boilerplate]
 
 
 def main_container(containers: list[Container], blocks: list[tuple[int, str, int]]) -> int:

@@ -229,6 +229,13 @@ def test_page_text_keeps_headline_and_lead_outside_the_body():
     assert "Another page" not in extraction.main_text(page, extraction.vote(page))
 
 
+@pytest.mark.parametrize("wrapper", ["div id=content class='has-sidebar'", "main class='site-main no-sidebar'", "div class='elementor-widget-container'", "form action='/'"])
+def test_page_text_keeps_articles_inside_layout_wrappers(wrapper):
+    page = (f"<body><{wrapper}><article><h1>Headline</h1><p>" + "Some text. " * 30 + "</article><div class=sidebar>Latest news</div>"
+            f"</{wrapper.split()[0]}><div id=comments>" + "Nice post. " * 90 + "</div>")
+    assert extraction.main_text(page, extraction.vote(page)) == "Headline\n" + ("Some text. " * 30).strip()
+
+
 def test_conversations_are_repaired_at_least_cost(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
