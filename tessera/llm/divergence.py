@@ -85,27 +85,30 @@ def _corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows are sorted (lang, path, terms). A path lists source, share, and share of the terms it lacks.
     """
     numbers: dict[tuple[str, str], int] = {}
-    path: list[tuple[str, int, int]] = []
-    nodes: list[np.ndarray] = []  # of the open path: number of the source, share, share of lacking terms
-    through: list[int] = []  # terms through each open node
+    path: list[tuple[int, int, int]] = []  # open nodes: number of the source, share, share of lacking terms
+    ending: list[int] = []  # terms whose rows end at each open node
     closed: list[np.ndarray] = []
-    waiting, open_lang = 0, None
+    waiting = 0
 
     def close(depth: int) -> None:
+        """Add the corrections of the open nodes from ``depth`` on, each with all nodes above it."""
         nonlocal waiting
-        while len(nodes) > depth:
-            node, times = nodes.pop(), through.pop()
-            path.pop()
-            if nodes:
-                through[-1] += times
-                above = np.stack(nodes)
-                value = (abs(node[1] - above[:, 1]) - abs(node[1] - above[:, 2]) - abs(node[2] - above[:, 1]) + abs(node[2] - above[:, 2])) * times
-                closed.append(np.stack([np.full(len(above), node[0]), above[:, 0], value]))
-                waiting += len(above)
+        if len(path) > depth:
+            source, share, lacking = np.array(path, np.int64).T
+            through = np.cumsum(ending[:depth - 1 if depth else None:-1])[::-1]
+            if depth:
+                ending[depth - 1] += int(through[0])
+            node, above = np.nonzero(np.arange(depth, len(path))[:, None] > np.arange(len(path)))
+            times, node = through[node], node + depth
+            value = (abs(share[node] - share[above]) - abs(share[node] - lacking[above])
+                     - abs(lacking[node] - share[above]) + abs(lacking[node] - lacking[above])) * times
+            closed.append(np.stack([source[node], source[above], value]))
+            waiting += len(value)
+            del path[depth:], ending[depth:]
 
     def added() -> Iterator[pa.RecordBatch]:
         nonlocal waiting
-        if closed:
+        if waiting:
             source, other, value = np.concatenate(closed, axis=1)
             order = np.lexsort((other, source))
             source, other, value = source[order], other[order], value[order]
@@ -119,17 +122,14 @@ def _corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for lang, steps, terms in zip(*(batch.column(c).to_pylist() for c in ("lang", "path", "terms"))):
-            steps = [(s["source"], s["share"], s["lacking"]) for s in steps]
+            steps = [(numbers.setdefault((lang, s["source"]), len(numbers)), s["share"], s["lacking"]) for s in steps]
             same = 0
-            while lang == open_lang and same < min(len(path), len(steps)) and path[same] == steps[same]:
+            while same < min(len(path), len(steps)) and path[same] == steps[same]:
                 same += 1
             close(same)
-            open_lang = lang
-            for source, share, lacking in steps[same:]:
-                nodes.append(np.array([numbers.setdefault((lang, source), len(numbers)), share, lacking], np.int64))
-                path.append((source, share, lacking))
-                through.append(0)
-            through[-1] += terms
+            path += steps[same:]
+            ending += [0] * (len(path) - same)
+            ending[-1] += terms
             if waiting > CORRECTIONS_AT_ONCE:
                 yield from added()
     close(0)
