@@ -347,6 +347,57 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return film_coverage(recommend_all_users(spark, tables_dir), _catalog(spark, tables_dir))
 
 
+def held_out_lists(model: FactorModel, p: Parts, catalog: DataFrame, n: int = TOP_N) -> DataFrame:
+    """``user_id, position, movie_id, prediction, test_rating``: top lists of films that are new to their users.
+
+    Every user with training and test ratings gets the ``n`` best catalogue films that they rated neither
+    in the training nor in the validation part. ``test_rating`` is what the user gave the film in the
+    test part, NULL if nothing.
+    """
+    users = model.users.join(p.test.select("user_id").distinct(), "user_id", "left_semi")
+    films = model.items.join(catalog.select("movie_id"), "movie_id", "left_semi")
+    rated = p.train.select("user_id", "movie_id").union(p.validation.select("user_id", "movie_id"))
+    test = p.test.select("user_id", "movie_id", F.col("rating").alias("test_rating"))
+    return (top_k(users, films, n, known=rated).join(test, ["user_id", "movie_id"], "left")
+            .select("user_id", "position", "movie_id", "prediction", "test_rating"))
+
+
+@dataclass
+class BacktestReport:
+    """How well the lists foresee the test part."""
+
+    test_ratings: int
+    found: int
+    mean_found: float | None
+    mean_test: float | None
+
+    @property
+    def recall(self) -> float | None:
+        """The share of the test ratings that the lists contain."""
+        return self.found / self.test_ratings if self.test_ratings else None
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None, report: list | None = None,
+                            max_iter: int = MAX_ITER) -> DataFrame:
+    """Top 10 lists of new films for every user with test ratings, and what the users really gave them.
+
+    The lists come from the tuned model and are stored in ``out_dir``. The share of test ratings that
+    they contain, and the mean rating of those and of all, go to the log and to ``report``.
+    """
+    out_dir = out_dir or new_dir(spark, "recommendation-backtest")
+    p, tuned = tuned_model(spark, tables_dir, max_iter)
+    held_out_lists(tuned.best, p, _catalog(spark, tables_dir)).write.mode("errorifexists").parquet(out_dir)
+    lists = spark.read.parquet(out_dir)
+    found = lists.agg(F.count("test_rating"), F.avg("test_rating")).first()
+    test = p.test.agg(F.count(F.lit(1)), F.avg("rating")).first()
+    result = BacktestReport(test[0], found[0], found[1], test[1])
+    log.info("backtest: lists contain %s of %s test ratings (%s), mean rating %s against %s",
+             result.found, result.test_ratings, result.recall, result.mean_found, result.mean_test)
+    if report is not None:
+        report.append(result)
+    return lists
+
+
 def similar_movies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """``movie_id, position, similar_id, similarity, title, similar_title``: the n films with the closest factors.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.ratings import answer_outcome, split_bucket
 from tessera.operators import ratings as rt
+from tessera.operators.als import block_count
 from tessera.operators.factors import predict_pairs, top_k
 from tessera.plans import recommend as plans
 from tests.helpers import assert_same_rows, duck
@@ -64,6 +65,43 @@ def test_top_k_matches_brute_force_with_ties(spark):
             assert got[(u, pos)] == (i, pytest.approx(-neg))
 
 
+def test_top_k_leaves_out_known_items(spark):
+    rng = np.random.default_rng(4)
+    u, v = rng.integers(-3, 4, (150, 3)).astype(float), rng.integers(-3, 4, (90, 3)).astype(float)
+    uf = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(u)], "user_id bigint, factors array<double>")
+    vf = spark.createDataFrame([(i * 3, x.tolist()) for i, x in enumerate(v)], "movie_id bigint, factors array<double>")
+    known = {(a, 3 * b) for a in range(100) for b in rng.choice(90, 40).tolist()} | {(0, 3 * b) for b in range(90)} | {(1, 3 * b) for b in range(85)}
+    pairs = spark.createDataFrame([*known, *known, (7, 1), (999, 3)], "user_id bigint, movie_id bigint")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in top_k(uf, vf, 10, block_size=32, known=pairs).collect()}
+    expected = {}
+    for a in range(150):
+        new = sorted((-(u[a] @ v[b]), 3 * b) for b in range(90) if (a, 3 * b) not in known)
+        expected |= {(a, pos): (item, -score) for pos, (score, item) in enumerate(new[:10], start=1)}
+    assert got == expected
+
+
+def test_backtest_lists_new_films_with_the_ratings_they_got(spark, sf001, tmp_path):
+    report = []
+    lists = plans.recommendation_backtest(spark, sf001, str(tmp_path / "lists"), report, max_iter=5).toPandas()
+    split = duck(sf001, plans.RATING_SPLIT_SQL)
+    parts = {name: rows.set_index(["user_id", "movie_id"])["rating"] for name, rows in split.groupby("part")}
+    pairs = list(zip(lists["user_id"], lists["movie_id"]))
+    assert not set(pairs) & (set(parts["train"].index) | set(parts["validation"].index))
+    assert set(lists["user_id"]) == set(parts["train"].index.get_level_values(0)) & set(parts["test"].index.get_level_values(0))
+    assert [r if r == r else None for r in lists["test_rating"]] == [parts["test"].get(pair) for pair in pairs]
+    films = set(duck(sf001, f"SELECT DISTINCT movie_id FROM ({plans.TRAINING_WITH_PERSONAL_SQL}) JOIN movie_catalog USING (movie_id)")["movie_id"])
+    rated = split[split["part"] != "test"].groupby("user_id")["movie_id"].agg(set)
+    for user, own in lists.sort_values("position").groupby("user_id"):
+        assert own["position"].tolist() == list(range(1, 1 + min(10, len(films - rated[user])))) and own["prediction"].is_monotonic_decreasing
+        assert set(own["movie_id"]) <= films
+    assert report[0].test_ratings == len(parts["test"]) and report[0].found == lists["test_rating"].count()
+    assert report[0].mean_found >= report[0].mean_test
+
+
+def test_block_count_grows_slower_than_the_ratings():
+    assert [block_count(n) for n in (0, 1000, 10**6, 10**8, 10**10)] == [2, 2, 10, 100, 1000]
+
+
 def test_predict_pairs_leaves_cold_pairs_null(spark):
     pairs = spark.createDataFrame([(1, 1), (1, 2), (3, 1)], "user_id bigint, movie_id bigint")
     uf = spark.createDataFrame([(1, [1.0, 2.0])], "user_id bigint, factors array<double>")
@@ -119,7 +157,7 @@ def test_survey_personal_ratings_written_as_lines(spark, sf001, tmp_path):
 
 def test_als_tuning_and_recommendations(spark, sf001, tmp_path):
     report = []
-    recs = plans.recommender_job(spark, sf001, str(tmp_path / "rec"), report).collect()
+    recs = plans.recommender_job(spark, sf001, str(tmp_path / "rec"), report, max_iter=10).collect()
     r = report[0]
     log = r.tuning_log.orderBy("position").collect()
     assert [x["reg_param"] for x in log] == plans.REG_PARAMS
