@@ -189,18 +189,21 @@ class GaussianModel:
     def _centred(self, features: Column) -> Column:
         return F.zip_with(features, _constant(self.mean), lambda x, m: x - m)
 
-    def log_density(self, features: Column) -> Column:
-        """Column expression of the log density of a vector column under this model."""
-        w, log_pdet = self.whitening()
-        const = self.dim * math.log(2 * math.pi) + log_pdet
+    def squared_distance(self, features: Column) -> Column:
+        """Column expression of a vector's squared Mahalanobis distance from the mean."""
+        w, _ = self.whitening()
 
         def distance(centred: Column) -> Column:
             along = F.transform(_constant(w.T), lambda axis: _dot(centred, axis))
             return F.aggregate(along, F.lit(0.0), lambda total, z: total + z * z)
 
         # wrapped in an array so that the centred vector is computed once, not once per axis
-        maha = F.transform(F.array(self._centred(features)), distance)[0]
-        return F.lit(-0.5) * (F.lit(const) + maha)
+        return F.transform(F.array(self._centred(features)), distance)[0]
+
+    def log_density(self, features: Column) -> Column:
+        """Column expression of the log density of a vector column under this model."""
+        const = self.dim * math.log(2 * math.pi) + self.whitening()[1]
+        return F.lit(-0.5) * (F.lit(const) + self.squared_distance(features))
 
     def contributions(self, features: Column) -> Column:
         """What each feature adds to the squared distance from the mean, as an array; its sum is the distance."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import is_valid_vector, vector_problem
 from tessera.operators import gaussian as gs
 from tessera.operators import threshold as th
+from tessera.operators.robust import robust_distances
 from tessera.runtime import new_dir
 from tessera.sources.tables import read_table
 from tessera.sources.text import feature_line, positioned, write_aligned_lines
@@ -26,6 +27,8 @@ from tessera.sources.text import feature_line, positioned, write_aligned_lines
 log = logging.getLogger(__name__)
 
 DIM = 11
+#: Chi-squared distribution with 11 degrees of freedom: its median, and what one in a thousand exceeds.
+CHI2_MEDIAN, CHI2_OUTLIER = 10.341, 31.264
 QUANTILE_PROBABILITIES = [0.001, 0.01, 0.05, 0.5, 0.95]
 
 
@@ -141,6 +144,44 @@ def training_outliers(spark: SparkSession, tables_dir: str, epsilon: float = 1e-
     return scored.filter(F.col("density") < F.lit(epsilon)).select("obs_id", "host", "features", "log_density")
 
 
+@dataclass
+class RobustReport:
+    """The core that robust distances are measured from."""
+
+    n_valid: int
+    n_invalid: int
+    mean: list | None = None
+    cov: list | None = None
+    n_outliers: int = 0
+
+
+def robust_outliers(spark: SparkSession, tables_dir: str, out_dir: str | None = None, report: list | None = None) -> DataFrame:
+    """``obs_id, in_core, distance, is_outlier``: training rows far from the most compact half of them.
+
+    Finds outliers that distort the ordinary fit and so hide from it. Fewer than 24 valid rows give no
+    output. The rows are stored in ``out_dir``; the core's mean and covariance and the number of
+    excluded rows go to the log and to ``report``.
+    """
+    out_dir = out_dir or new_dir(spark, "robust-outliers")
+    tagged = _tagged(spark, tables_dir, "metrics_train")
+    train, n_invalid = _split_valid(tagged)
+    result = RobustReport(train.count(), n_invalid)
+    columns = "obs_id bigint, in_core boolean, distance double"
+    if result.n_valid < 2 * (DIM + 1):
+        scored = spark.createDataFrame([], columns)
+    else:
+        scored, model = robust_distances(train, DIM, CHI2_MEDIAN)
+        result.mean, result.cov = model.mean.tolist(), model.cov.tolist()
+    scored.withColumn("is_outlier", F.col("distance") > CHI2_OUTLIER).write.mode("errorifexists").parquet(out_dir)
+    tagged.unpersist()
+    found = spark.read.parquet(out_dir)
+    result.n_outliers = found.filter("is_outlier").count()
+    log.info("robust outliers: %s", result)
+    if report is not None:
+        report.append(result)
+    return found
+
+
 def outlier_explanations(spark: SparkSession, tables_dir: str, epsilon: float = 1e-12) -> DataFrame:
     """``obs_id, host, feature, value, z, contribution``: why each training outlier is one.
 
