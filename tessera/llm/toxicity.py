@@ -4,9 +4,9 @@
    first letters of words, which stand for a word's other forms.
 2. Every term has its TF-IDF weight. Terms that depend on the label weigh more, by the part of their
    log odds ratio that chance doesn't explain. It means the same at every share of toxic labels.
-3. The cosines of a text with all examples are a matrix product over the frequent terms plus a sum
-   over an inverted index of the others. Single precision finds the candidates, double precision
-   ranks them, so a text's neighbours are exact.
+3. An inverted index gives every example's exact part of the cosine from rare terms. Alike examples share
+   a block, and the highest weight of each frequent term in a block bounds the other part. Where the bound
+   reaches the cosines found so far, the blocks are multiplied out, so neighbours are exact.
 4. Neighbours vote with weights that fall with distance, to zero without a common term; the base
    rate has one vote, which decides where all neighbours are far.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.language import fold
-from tessera.llm.text import word_hashes
+from tessera.llm.text import sized_batches, word_hashes
 from tessera.sources.tables import read_table
 
 EXAMPLES = 20_000
@@ -34,9 +34,14 @@ STEM_LETTERS = 4
 NEIGHBOURS = 15
 EVIDENCE = 3
 NEAR = 0.1  # added to a neighbour's distance before it is turned into a weight
-FREQUENT = 1 / 16  # share of the examples from which a term belongs to the matrix
-TEXTS = 128  # multiplied with the matrix at a time
+FREQUENT = 1 / 16  # share of the examples from which a term is bounded instead of summed
+BLOCK = 16  # examples with one bound
+PIVOTS = 32  # examples that the others are grouped by
+BLOCKS_AT_ONCE = 32  # multiplied out together
+TRIED = 32  # examples worked out first, to know how near the others must be
+TEXTS = 256  # compared at a time
 ROUNDING = 1e-5  # more than the error of a cosine in single precision
+BATCH_BYTES = 4 << 20
 REJECTED_FROM = 0.5
 WORD = re.compile(r"[^\W_]+")
 EVIDENCE_TYPE = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
@@ -56,77 +61,108 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 class NearestExamples:
-    """Index over the vectors of at most about ``EXAMPLES`` labelled examples.
+    """Block-max index over the vectors of at most about ``EXAMPLES`` labelled examples.
 
-    ``terms`` are the sorted hashes of all terms and ``idf`` their weights. An example is its id, its
-    label and the occurrences of its terms by their number.
+    ``terms`` are the sorted hashes of all terms and ``idf`` their weights. Example i has ``length[i]`` terms: ``term``
+    and ``count`` list the numbers and occurrences of all examples' terms, one example after the other. Each
+    weight is held once, in single precision: by example for frequent terms, by term for rare ones.
     """
 
-    def __init__(self, terms: Sequence, idf: np.ndarray, examples: Iterable[tuple[int, int, dict[int, int]]], base_rate: float, rate_without: float):
+    def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, length: np.ndarray,
+                 term: np.ndarray, count: np.ndarray, base_rate: float, rate_without: float):
         self.terms, self.idf, self.base_rate, self.rate_without = terms, idf, base_rate, rate_without
-        vectors = [(doc_id, toxic, *self._vector(found)) for doc_id, toxic, found in examples]
-        self.ids = np.array([v[0] for v in vectors], np.int64)
-        self.toxic = np.array([v[1] for v in vectors], np.int32)
-        self.length = np.array([len(v[2]) for v in vectors], np.int64)
-        self.term = np.concatenate([v[2] for v in vectors] or [np.empty(0)]).astype(np.int32)
-        self.weight = np.concatenate([v[3] for v in vectors] or [np.empty(0)])
-        self.first = np.cumsum(self.length) - self.length
-        self.matrix = None
-
-    def _vector(self, found: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        return self._weighted(np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found)))
+        self.ids, self.toxic = ids, toxic
+        if not len(ids):
+            return
+        weight = ((1 + np.log(count)) * idf[term]).astype(np.float32)
+        first = np.cumsum(length) - length
+        weight /= np.repeat(np.sqrt(np.add.reduceat(weight ** 2, first)), length)
+        held = np.bincount(term, minlength=len(idf))
+        frequent = held > FREQUENT * len(ids)
+        order = self._alike(first, term, weight, frequent)
+        self.ids, self.toxic = ids[order], toxic[order]
+        at = _ranges(first[order], length[order])
+        term, weight = term[at], weight[at]
+        place = np.repeat(np.arange(len(ids), dtype=np.int32), length[order])
+        common = frequent[term]
+
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
+        self.common, self.common_weight = self.column[term[common]], weight[common]
+        self.n_common = np.bincount(place[common], minlength=len(ids))
+        self.first_common = np.cumsum(self.n_common) - self.n_common
+        self.highest = np.zeros((int(frequent.sum()), -(-len(ids) // BLOCK)), np.float32)
+        np.maximum.at(self.highest, (self.common, place[common] // BLOCK), self.common_weight)
+
+        rare = np.flatnonzero(~common)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.place, self.weight = place[rare], weight[rare]
+        self.held = np.where(frequent, 0, held).astype(np.int32)
+        self.start = np.cumsum(self.held) - self.held
+
+    @staticmethod
+    def _alike(first: np.ndarray, term: np.ndarray, weight: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+        """An order of the examples that puts those with the same nearest pivot side by side."""
+        ends = np.append(first[1:], len(term))
+        nearest, best = np.zeros(len(first), np.int64), np.full(len(first), -1.0)
+        pivot = np.zeros(len(frequent), np.float32)
+        for i in range(0, len(first), max(1, len(first) // PIVOTS)):
+            own = slice(first[i], ends[i])
+            pivot[term[own]] = weight[own] * frequent[term[own]]
+            cosines = np.add.reduceat(pivot[term] * weight, first)
+            pivot[term[own]] = 0
+            nearest[cosines > best] = i
+            best = np.maximum(best, cosines)
+        return np.lexsort((ends - first, nearest))
 
     def _weighted(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = (1 + np.log(counts)) * self.idf[terms]
         return terms, weights / np.sqrt((weights ** 2).sum())
 
-    def _build(self) -> None:
-        """The matrix and the inverted index; built where they are used, as they repeat the vectors."""
-        n = len(self.ids)
-        held = np.bincount(self.term, minlength=len(self.idf))
-        frequent = held > FREQUENT * n
-        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
-        place = np.repeat(np.arange(n, dtype=np.int32), self.length)
-        dense = frequent[self.term]
-        self.matrix = np.zeros((frequent.sum(), n), np.float32)
-        self.matrix[self.column[self.term[dense]], place[dense]] = self.weight[dense]
-        rest = np.flatnonzero(~dense)
-        rest = rest[np.argsort(self.term[rest], kind="stable")]
-        self.place, self.share = place[rest], self.weight[rest].astype(np.float32)
-        self.held = np.where(frequent, 0, held)
-        self.start = np.cumsum(self.held) - self.held
-        self.query = np.zeros(len(self.idf))
-
     def _nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if self.matrix is None:
-            self._build()
-        queries = np.zeros((len(vectors), len(self.matrix)), np.float32)
+        queries = np.zeros((len(vectors), len(self.highest)), np.float32)
         for query, (terms, weights) in zip(queries, vectors):
-            dense = self.column[terms] >= 0
-            query[self.column[terms[dense]]] = weights[dense]
-        used = np.flatnonzero(queries.any(axis=0))
-        for cosines, (terms, weights) in zip(queries[:, used] @ self.matrix[used], vectors):
+            common = self.column[terms] >= 0
+            query[self.column[terms[common]]] = weights[common]
+        size = len(self.ids)
+        bounds, rare = queries @ self.highest, np.empty((len(vectors), size), np.float32)
+        needed = np.empty(len(vectors), np.float32)
+        for i, (terms, weights) in enumerate(vectors):
             held = self.held[terms]
             at = _ranges(self.start[terms], held)
-            cosines += np.bincount(self.place[at], self.share[at] * np.repeat(weights.astype(np.float32), held), len(cosines))
-            least = np.partition(cosines, -k)[-k] - ROUNDING if len(cosines) > k else 0
-            places = np.flatnonzero((cosines > 0) & (cosines >= least))
-            yield self._ranked(places, terms, weights, k)
-
-    def _ranked(self, places: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        if not len(places):
-            return places, np.empty(0)
-        self.query[terms] = weights
-        length = self.length[places]
-        at = _ranges(self.first[places], length)
-        cosines = np.add.reduceat(self.query[self.term[at]] * self.weight[at], np.cumsum(length) - length)
-        self.query[terms] = 0
-        best = np.lexsort((self.ids[places], -cosines.round(12)))[:k]
-        return places[best], cosines[best]
-
-    def nearest(self, found: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+            rare[i] = np.bincount(self.place[at], self.weight[at] * np.repeat(weights.astype(np.float32), held), size)
+            highest = rare[i] + np.repeat(bounds[i], BLOCK)[:size]
+            tried = np.argpartition(highest, -TRIED)[-TRIED:] if size > TRIED else np.arange(size)
+            cosines = self._cosines(tried, queries[i], rare[i])
+            needed[i] = np.partition(cosines, -k)[-k] - ROUNDING if len(cosines) > k else 0
+        for first in range(0, size, BLOCK * BLOCKS_AT_ONCE):
+            part = slice(first, first + BLOCK * BLOCKS_AT_ONCE)
+            block = slice(first // BLOCK, first // BLOCK + BLOCKS_AT_ONCE)
+            highest = np.maximum.reduceat(rare[:, part], np.arange(0, min(size - first, BLOCK * BLOCKS_AT_ONCE), BLOCK), axis=1) + bounds[:, block]
+            reached = np.flatnonzero((highest >= needed[:, None]).any(axis=1))
+            rare[np.setdiff1d(np.arange(len(rare)), reached), part] = 0  # too far to be a neighbour
+            if len(reached):
+                rare[reached, part] += queries[reached] @ self._unpacked(part)
+        for cosines, least in zip(rare, needed):
+            places = np.flatnonzero(cosines >= max(least, np.finfo(np.float32).tiny))
+            best = np.lexsort((self.ids[places], -cosines[places].round(6)))[:k]
+            yield places[best], cosines[places[best]].astype(float)
+
+    def _unpacked(self, part: slice) -> np.ndarray:
+        """Weights of the frequent terms of consecutive examples, one column each."""
+        n = self.n_common[part]
+        weights = np.zeros((len(self.highest), len(n)), np.float32)
+        own = slice(self.first_common[part.start], self.first_common[part.start] + n.sum())
+        weights[self.common[own], np.repeat(np.arange(len(n)), n)] = self.common_weight[own]
+        return weights
+
+    def _cosines(self, places: np.ndarray, query: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        n = self.n_common[places]
+        at = _ranges(self.first_common[places], n)
+        return rare[places] + np.bincount(np.repeat(np.arange(len(places)), n), query[self.common[at]] * self.common_weight[at], len(places))
+
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples that share a term, nearest first, ties to the smaller id."""
-        return next(self._nearest([self._vector(found)], k))
+        return next(self._nearest([self._weighted(terms, counts)], k))
 
     def scores(self, texts: list[str | None]) -> list[tuple[float, list[dict]]]:
         """For every text the probability that it is toxic, and its nearest examples as evidence."""
@@ -177,21 +213,20 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
             .mapInArrow(_example_terms, "doc_id bigint, toxic int, terms array<bigint>, counts array<int>").toArrow().combine_chunks())
     size = rows.num_rows
     if not size:
-        return NearestExamples([], np.empty(0), [], 0.0, 0.0)
+        return NearestExamples(*([np.empty(0)] * 7), 0.0, 0.0)
     ids, labelled_toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
     length = pc.list_value_length(rows["terms"]).to_numpy()
     hashes, counts = pc.list_flatten(rows["terms"]).to_numpy().view(np.uint64), pc.list_flatten(rows["counts"]).to_numpy()
+    del rows
     terms = np.unique(hashes)
     numbers = np.searchsorted(terms, hashes).astype(np.int32)
     toxic = int(labelled_toxic.sum())
     n = np.bincount(numbers, minlength=len(terms))
     n_toxic = np.bincount(numbers[np.repeat(labelled_toxic == 1, length)], minlength=len(terms))
     weights = (np.log((1 + size) / (1 + n)) + 1) * _emphasis(n, n_toxic, size, toxic)
-    ends = np.cumsum(length)
-    found = ((i, t, dict(zip(numbers[end - m:end].tolist(), counts[end - m:end].tolist())))
-             for i, t, m, end in zip(ids.tolist(), labelled_toxic.tolist(), length.tolist(), ends.tolist()) if m)
-    without = labelled_toxic[length == 0]
-    return NearestExamples(terms, weights, found, toxic / size, float(without.sum() / max(1, len(without))))
+    found, without = length > 0, labelled_toxic[length == 0]
+    return NearestExamples(terms, weights, ids[found], labelled_toxic[found], length[found], numbers, counts,
+                           toxic / size, float(without.sum() / max(1, len(without))))
 
 
 def score_toxicity(docs: DataFrame, model: NearestExamples) -> DataFrame:
@@ -204,7 +239,7 @@ def score_toxicity(docs: DataFrame, model: NearestExamples) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the number of examples and terms
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sized_batches(batches, BATCH_BYTES):
             found = shared.value.scores(pc.struct_field(batch.column("row"), "text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], EVIDENCE_TYPE)],
                                              names=["row", "score", "evidence"])

@@ -152,20 +152,30 @@ def test_toxicity_compares_whole_texts(spark):
     assert found[1000].score >= 0.5 > found[1002].score
 
 
-def test_block_bounds_keep_nearest_examples_exact():
+@pytest.mark.parametrize("frequent", [0, 1 / 16, 1])  # all terms bounded, some, none
+def test_block_bounds_keep_nearest_examples_exact(monkeypatch, frequent):
+    monkeypatch.setattr(toxicity, "FREQUENT", frequent)
     rng = random.Random(3)
-    examples = [(i, i % 2, Counter(rng.choices(range(30), k=rng.randint(1, 6)))) for i in range(500)]
-    index = toxicity.NearestExamples([f"t{i}" for i in range(30)], np.linspace(1, 4, 30), examples, 0.5, 0.1)
-    for _ in range(40):
-        query = Counter(rng.choices(range(30), k=4))
-        terms, weights = index._vector(query)
-        cosines = {}
-        for doc_id, _toxic, found in examples:
-            own = dict(zip(*index._vector(found)))
-            cosines[doc_id] = sum(w * own.get(t, 0.0) for t, w in zip(terms, weights))
-        best = sorted((-round(c, 12), i) for i, c in cosines.items() if c > 0)[:15]
-        places, _ = index.nearest(query)
+    examples = [Counter(rng.choices(range(300), [1 / (1 + i) for i in range(300)], k=rng.randint(1, 20))) for _ in range(700)]
+    examples += examples[:50]  # repeated texts
+    idf = np.linspace(1, 4, 300)
+    index = toxicity.NearestExamples(
+        np.arange(300), idf, np.arange(750), np.arange(750) % 2, np.array([len(e) for e in examples]),
+        np.array([t for e in examples for t in e]), np.array([n for e in examples for n in e.values()]), 0.5, 0.1)
+
+    def vector(found):
+        weights = {t: (1 + log(n)) * idf[t] for t, n in found.items()}
+        norm = sum(w * w for w in weights.values()) ** 0.5
+        return {t: w / norm for t, w in weights.items()}
+
+    for _ in range(60):
+        query = Counter(rng.choices(range(300), k=rng.randint(1, 12)))
+        own = vector(query)
+        cosines = [sum(w * own.get(t, 0.0) for t, w in vector(e).items()) for e in examples]
+        best = sorted((-round(c, 6), i) for i, c in enumerate(cosines) if c > 0)[:15]
+        places, found = index.nearest(np.array(list(query)), np.array(list(query.values())))
         assert [i for _, i in best] == index.ids[places].tolist()
+        assert found == pytest.approx([-c for c, _ in best], abs=1e-6)
 
 
 def test_languages_are_told_apart(spark, docs, nothing):
