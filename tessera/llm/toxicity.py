@@ -14,8 +14,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,11 @@ FREQUENT = 1 / 16  # share of the examples from which a term is bounded instead
 BLOCK = 16  # examples with one bound
 PIVOTS = 32  # examples that the others are grouped by
 BLOCKS_AT_ONCE = 32  # multiplied out together
-TRIED = 32  # examples worked out first, to know how near the others must be
+TRIED = 64  # examples worked out first, to know how near the others must be
 TEXTS = 256  # compared at a time
 ROUNDING = 1e-5  # more than the error of a cosine in single precision
 BATCH_BYTES = 4 << 20
+TERMS_AT_ONCE = 1 << 20  # numbered at a time
 REJECTED_FROM = 0.5
 WORD = re.compile(r"[^\W_]+")
 EVIDENCE_TYPE = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
@@ -55,9 +57,9 @@ def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(found), np.fromiter(found.values(), np.int64, len(found))
 
 
-def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges, one after the other."""
-    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+def _pieces(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The given pieces of ``values`` along its last axis, one after the other."""
+    return np.concatenate([values[..., :0], *(values[..., a:a + n] for a, n in zip(start.tolist(), length.tolist()) if n)], axis=-1)
 
 
 class NearestExamples:
@@ -74,15 +76,14 @@ class NearestExamples:
         self.ids, self.toxic = ids, toxic
         if not len(ids):
             return
-        weight = ((1 + np.log(count)) * idf[term]).astype(np.float32)
+        weight = (1 + np.log(count, dtype=np.float32)) * idf.astype(np.float32)[term]
         first = np.cumsum(length) - length
         weight /= np.repeat(np.sqrt(np.add.reduceat(weight ** 2, first)), length)
         held = np.bincount(term, minlength=len(idf))
         frequent = held > FREQUENT * len(ids)
         order = self._alike(first, term, weight, frequent)
         self.ids, self.toxic = ids[order], toxic[order]
-        at = _ranges(first[order], length[order])
-        term, weight = term[at], weight[at]
+        term, weight = (_pieces(values, first[order], length[order]) for values in (term, weight))
         place = np.repeat(np.arange(len(ids), dtype=np.int32), length[order])
         common = frequent[term]
 
@@ -95,7 +96,7 @@ class NearestExamples:
 
         rare = np.flatnonzero(~common)
         rare = rare[np.argsort(term[rare], kind="stable")]
-        self.place, self.weight = place[rare], weight[rare]
+        self.rare = np.stack([place[rare], weight[rare].view(np.int32)])  # place, and the bits of the weight
         self.held = np.where(frequent, 0, held).astype(np.int32)
         self.start = np.cumsum(self.held) - self.held
 
@@ -123,29 +124,31 @@ class NearestExamples:
         for query, (terms, weights) in zip(queries, vectors):
             common = self.column[terms] >= 0
             query[self.column[terms[common]]] = weights[common]
-        size = len(self.ids)
-        bounds, rare = queries @ self.highest, np.empty((len(vectors), size), np.float32)
-        needed = np.empty(len(vectors), np.float32)
-        for i, (terms, weights) in enumerate(vectors):
-            held = self.held[terms]
-            at = _ranges(self.start[terms], held)
-            rare[i] = np.bincount(self.place[at], self.weight[at] * np.repeat(weights.astype(np.float32), held), size)
-            highest = rare[i] + np.repeat(bounds[i], BLOCK)[:size]
-            tried = np.argpartition(highest, -TRIED)[-TRIED:] if size > TRIED else np.arange(size)
-            cosines = self._cosines(tried, queries[i], rare[i])
-            needed[i] = np.partition(cosines, -k)[-k] - ROUNDING if len(cosines) > k else 0
-        for first in range(0, size, BLOCK * BLOCKS_AT_ONCE):
-            part = slice(first, first + BLOCK * BLOCKS_AT_ONCE)
-            block = slice(first // BLOCK, first // BLOCK + BLOCKS_AT_ONCE)
-            highest = np.maximum.reduceat(rare[:, part], np.arange(0, min(size - first, BLOCK * BLOCKS_AT_ONCE), BLOCK), axis=1) + bounds[:, block]
-            reached = np.flatnonzero((highest >= needed[:, None]).any(axis=1))
-            rare[np.setdiff1d(np.arange(len(rare)), reached), part] = 0  # too far to be a neighbour
-            if len(reached):
-                rare[reached, part] += queries[reached] @ self._unpacked(part)
-        for cosines, least in zip(rare, needed):
-            places = np.flatnonzero(cosines >= max(least, np.finfo(np.float32).tiny))
-            best = np.lexsort((self.ids[places], -cosines[places].round(6)))[:k]
-            yield places[best], cosines[places[best]].astype(float)
+        size, blocks = len(self.ids), np.arange(0, len(self.ids), BLOCK)
+        needed = np.zeros(len(vectors), np.float32)
+        waiting: defaultdict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)  # by part: texts and their sums over rare terms
+        for i, (bounds, (terms, weights)) in enumerate(zip(queries @ self.highest, vectors)):
+            place, weight = _pieces(self.rare, self.start[terms], self.held[terms])
+            rare = np.bincount(place, weight.view(np.float32) * np.repeat(weights.astype(np.float32), self.held[terms]), size).astype(np.float32)
+            if size > TRIED:
+                tried = np.argpartition(rare + np.repeat(bounds, BLOCK)[:size], -TRIED)[-TRIED:]
+                needed[i] = np.partition(self._cosines(tried, queries[i], rare), -k)[-k] - ROUNDING
+            bounds += np.maximum.reduceat(rare, blocks)
+            for part in np.unique(np.flatnonzero(bounds >= needed[i]) // BLOCKS_AT_ONCE).tolist():
+                waiting[part].append((i, rare[part * BLOCK * BLOCKS_AT_ONCE:(part + 1) * BLOCK * BLOCKS_AT_ONCE].copy()))
+        near = []
+        for part, texts in waiting.items():
+            first = part * BLOCK * BLOCKS_AT_ONCE
+            text = np.array([i for i, _ in texts])
+            cosines = queries[text] @ self._unpacked(slice(first, first + BLOCK * BLOCKS_AT_ONCE)) + np.stack([rare for _, rare in texts])
+            row, place = np.nonzero(cosines >= np.maximum(needed[text], np.finfo(np.float32).tiny)[:, None])
+            near.append((text[row], place + first, cosines[row, place]))
+        text, place, cosine = map(np.concatenate, zip(*near))
+        order = np.lexsort((self.ids[place], -cosine.round(6), text))
+        ends = np.searchsorted(text[order], np.arange(len(vectors) + 1))
+        for start, end in pairwise(ends.tolist()):
+            best = order[start:min(end, start + k)]
+            yield place[best], cosine[best].astype(float)
 
     def _unpacked(self, part: slice) -> np.ndarray:
         """Weights of the frequent terms of consecutive examples, one column each."""
@@ -156,9 +159,10 @@ class NearestExamples:
         return weights
 
     def _cosines(self, places: np.ndarray, query: np.ndarray, rare: np.ndarray) -> np.ndarray:
-        n = self.n_common[places]
-        at = _ranges(self.first_common[places], n)
-        return rare[places] + np.bincount(np.repeat(np.arange(len(places)), n), query[self.common[at]] * self.common_weight[at], len(places))
+        """The cosines of some examples, from the sums over rare terms."""
+        start, n = self.first_common[places], self.n_common[places]
+        products = query[_pieces(self.common, start, n)] * _pieces(self.common_weight, start, n)
+        return rare[places] + np.bincount(np.repeat(np.arange(len(n)), n), products, len(n))
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples that share a term, nearest first, ties to the smaller id."""
@@ -172,6 +176,8 @@ class NearestExamples:
             known, vectors = [], []
             for text in distinct[start:start + TEXTS]:
                 hashes, counts = text_terms(text)
+                order = hashes.argsort()  # makes the search below faster
+                hashes, counts = hashes[order], counts[order]
                 terms = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
                 found = self.terms[terms] == hashes
                 if found.any():
@@ -210,7 +216,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
     chosen = valid.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # about `examples` rows of two numbers
     rows = (labelled.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"), "text")
-            .mapInArrow(_example_terms, "doc_id bigint, toxic int, terms array<bigint>, counts array<int>").toArrow().combine_chunks())
+            .mapInArrow(_example_terms, "doc_id bigint, toxic int, terms array<bigint>, counts array<int>").toArrow())
     size = rows.num_rows
     if not size:
         return NearestExamples(*([np.empty(0)] * 7), 0.0, 0.0)
@@ -219,7 +225,10 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
     hashes, counts = pc.list_flatten(rows["terms"]).to_numpy().view(np.uint64), pc.list_flatten(rows["counts"]).to_numpy()
     del rows
     terms = np.unique(hashes)
-    numbers = np.searchsorted(terms, hashes).astype(np.int32)
+    numbers = np.empty(len(hashes), np.int32)
+    for start in range(0, len(hashes), TERMS_AT_ONCE):
+        numbers[start:start + TERMS_AT_ONCE] = np.searchsorted(terms, hashes[start:start + TERMS_AT_ONCE])
+    del hashes
     toxic = int(labelled_toxic.sum())
     n = np.bincount(numbers, minlength=len(terms))
     n_toxic = np.bincount(numbers[np.repeat(labelled_toxic == 1, length)], minlength=len(terms))
