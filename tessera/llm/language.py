@@ -7,7 +7,6 @@ scored by the sparse counts of its own n-grams times that matrix.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ DOCS_PER_LANGUAGE = 3000
 SMOOTHING = 0.1
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 without a letter."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         buckets, counts = gram_counts(text)
         score = self.log_prior + self.log_probability[:, buckets] @ counts
@@ -97,6 +95,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text decides. ``score`` is the posterior probability of the prediction. Null texts and
     texts without a letter get ``und`` and 0, as does every text if the model learned from nothing.
+    Texts are read whole, the counts of very long ones in parts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # languages x 65,536 numbers
 

@@ -226,5 +226,5 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 def kept_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and removed words of every document, and a digest of the words that stay."""
     kept = cut_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    joined = F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), "^ | $", "")
+    joined = F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), r"^ | \z", "")
     return kept.select("row.doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256"))

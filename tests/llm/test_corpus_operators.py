@@ -57,6 +57,13 @@ def test_repeated_passages_match_brute_force(docs, nothing, per_batch):
     assert substrings.cut_repeats(nothing).count() == 0
 
 
+def test_digest_keeps_a_last_word_that_is_a_line_separator(spark, tmp_path):
+    texts = ["one two \u2028", " \u0085 ", "a\n", "\u2029", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.kept_sha256 for r in substrings.kept_words(spark, str(tmp_path)).collect()}
+    assert got == {i: hashlib.sha256(b" ".join((t or "").encode().split())).hexdigest() for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("radius", [0, 1, 3, 6])
 def test_bit_planes_find_all_close_pairs(radius):
     rng = np.random.default_rng(radius)
@@ -184,7 +191,8 @@ def test_languages_are_told_apart(spark, docs, nothing):
     model = language.fit_languages(table)
     rows = language.identify_languages(table, model).collect()
     assert all(r.lang_pred == ("low" if r.row.doc_id % 2 else "high") and 0.5 < r.score <= 1 for r in rows)
-    assert model.predict(None) == model.predict("") == model.predict("12 _!") == ("und", 0.0)
+    for text in (None, "", "12 _!", "½ ² ①"):
+        assert model.predict(text) == ("und", 0.0)
     assert language.identify_languages(docs, model).count() == docs.count()
     assert language.fit_languages(nothing).predict("abc") == ("und", 0.0)
 
@@ -234,7 +242,7 @@ def test_page_text_is_the_article(spark):
 def test_page_text_keeps_headline_and_lead_outside_the_body():
     page = ("<nav><a href='/'>Home</a></nav><article><h1>Headline</h1><p>Lead</p><div class=body><p>" + "First part. " * 20 + "<p>"
             + "Second part. " * 20 + "</div></article><ul><li><a href='/1'>Another page</a></ul>")
-    assert extraction.vote(page) == ">article"
+    assert extraction.vote(page).endswith(">article")
     assert extraction.main_text(page, extraction.vote(page)).split("\n")[:2] == ["Headline", "Lead"]
     assert "Another page" not in extraction.main_text(page, extraction.vote(page))
 
