@@ -84,3 +84,15 @@ def test_anomaly_flags_stream(spark, sf001, tmp_path):
         (F.abs(got["log_density"] - batch["log_density"]) <= 1e-9 * F.abs(batch["log_density"])).alias("ok"),
         (got["is_anomaly"] == (batch["density"] < 1e-12)).alias("same"))
     assert joined.filter(~F.col("ok") | ~F.col("same")).count() == 0
+
+
+def test_drift_ignores_order_and_restarts(spark, sf001, tmp_path):
+    holdout = spark.read.parquet(f"{sf001}/metrics_holdout.parquet")
+    work = str(tmp_path / "drift")
+    _stream_in_phases(spark, holdout, "obs_id", tmp_path, lambda s: metrics.run_host_levels(s, work))
+    got = metrics.host_drift(spark, work, spark.read.parquet(f"{sf001}/metrics_train.parquet"))
+    assert_same_rows(got, duck(sf001, metrics.METRIC_DRIFT_SQL), abs_=1e-9, sort_cols=["host", "feature"])
+
+
+def test_drift_of_odd_rows(spark, odd):
+    assert_same_rows(metrics.metric_drift_stream(spark, odd), duck(odd, metrics.METRIC_DRIFT_SQL), abs_=1e-9, sort_cols=["host", "feature"])
