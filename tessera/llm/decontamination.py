@@ -118,7 +118,11 @@ class BenchmarkIndex:
 
     def _verify(self, group: ItemGroup, hashes: np.ndarray, places: np.ndarray, similarity: float, best: dict) -> None:
         length = min(group.length, len(hashes))  # a text shorter than the item is one window
-        starts = np.unique((places[:, None] - np.arange(length)[None, :]).clip(0, len(hashes) - length))
+        last = len(hashes) - length
+        steps = np.zeros(last + 2, np.int32)  # how many of the places the window at each start covers, as differences
+        np.add.at(steps, (places - length + 1).clip(0, last), 1)
+        np.add.at(steps, places.clip(0, last) + 1, -1)
+        starts = np.flatnonzero(np.cumsum(steps[:-1]))
         for part in range(0, len(starts), STARTS_AT_ONCE):
             some = starts[part:part + STARTS_AT_ONCE]
             for run in np.split(some, np.flatnonzero(np.diff(some) > length) + 1):

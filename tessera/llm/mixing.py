@@ -23,7 +23,6 @@ from tessera.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
-OFFSETS = 16
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 _LOCAL_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -91,22 +90,17 @@ def _sampled(rows: DataFrame, weights: tuple[int, ...], share: float, most_copie
     targets = source_targets(runs.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most_copies)
     plan = (starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
             .select(F.col("s.source").alias("run_source"), F.col("part").alias("run_part"), "start", "source_size", "target"))
-    placed = (ordered.join(plan, ordered.source.eqNullSafe(plan.run_source) & (ordered.part == plan.run_part))
-              .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-              .withColumn("rank", F.col("start") + F.col("place")))
-    # offsets drawn for each source; the one that brings it nearest to its target counts
-    drawn = [(F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "source"), F.lit(1024)) + 0.5) / 1024 for i in range(OFFSETS)]
-    misses = [F.struct(F.abs(F.sum(_copies(offset, most_copies) * F.col("size")) - F.first("target")).alias("miss"),
-                       F.first(offset).alias("offset")) for offset in drawn]
-    offsets = placed.groupBy("source").agg(F.array_min(F.array(*misses)).alias("best"))
-    return (placed.alias("p").join(offsets.alias("o"), F.col("p.source").eqNullSafe(F.col("o.source")))
-            .select("row", "size", "source_size", "target", _copies(F.col("best.offset"), most_copies).alias("copies")))
-
-
-def _copies(offset: Column, most_copies: int) -> Column:
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1024)) + 0.5) / 1024  # random, one for each source
+    return (ordered.join(plan, ordered.source.eqNullSafe(plan.run_source) & (ordered.part == plan.run_part))
+            .select("row", "size", "source_size", "target", rate.alias("rate"), offset.alias("offset"), (F.col("start") + F.col("place")).alias("rank"))
+            .select("row", "size", "source_size", "target", _copies(most_copies).alias("copies")))
+
+
+def _copies(most_copies: int) -> Column:
     """Whole numbers crossed by a row's stretch of the summed expected copies; rounding must not add one."""
-    crossed = F.floor(offset + (F.col("rank") + 1) * F.col("rate")) - F.floor(offset + F.col("rank") * F.col("rate"))
-    return F.least(crossed, F.lit(most_copies))
+    before, after = (F.floor(F.col("offset") + rank * F.col("rate")) for rank in (F.col("rank"), F.col("rank") + 1))
+    return F.least(after - before, F.lit(most_copies))
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:

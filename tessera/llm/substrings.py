@@ -69,15 +69,16 @@ def _ask(window: int, buckets: int, per_batch: int):
         owner = np.repeat(np.arange(len(keys), dtype=np.int32), [len(p) for p in parts])[~settled]
         asked, spoken = hashes[~settled], np.unique(hashes[settled])
         slot, spoken_slot = _bucket(asked, buckets), _bucket(spoken, buckets)
-        order = np.argsort(slot, kind="stable")
+        order, spoken_order = (np.argsort(s, kind="stable") for s in (slot, spoken_slot))
         asked, owner, slot = asked[order], owner[order], slot[order]
+        spoken, spoken_slot = spoken[spoken_order], spoken_slot[spoken_order]
         keys = np.array(keys, np.int64)
-        cuts = np.searchsorted(slot, np.arange(buckets + 1))
-        for b in range(buckets):
-            own, counts = np.unique(owner[cuts[b]:cuts[b + 1]], return_counts=True)
-            data = np.append(asked[cuts[b]:cuts[b + 1]], spoken[spoken_slot == b])
-            if len(data):
-                rows.append((b, None, keys[own].tobytes(), counts.astype(np.int32).tobytes(), data.tobytes()))
+        used = np.union1d(slot, spoken_slot)  # a corpus may have far more buckets than a batch has windows
+        cuts = [np.searchsorted(s, used, side).tolist() for s in (slot, spoken_slot) for side in ("left", "right")]
+        for b, start, end, spoken_start, spoken_end in zip(used.tolist(), *cuts):
+            own, counts = np.unique(owner[start:end], return_counts=True)
+            data = np.append(asked[start:end], spoken[spoken_start:spoken_end])
+            rows.append((b, None, keys[own].tobytes(), counts.astype(np.int32).tobytes(), data.tobytes()))
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
