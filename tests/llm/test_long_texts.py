@@ -8,12 +8,12 @@ from tessera.llm.decontamination import BenchmarkIndex
 
 
 def test_repeated_words_against_an_item_that_repeats_them():
-    item = " ".join(["far"] * 40 + [f"w{i}" for i in range(20)])
+    item = " ".join(["far"] * 40 + [f"w{i}" for i in range(360)])
     index = BenchmarkIndex([(1, item.encode())])
-    text = ("far " * 40_000 + item).encode()
+    text = ("far " * 10_000 + item).encode()
     tracemalloc.start()
     found = index.matches(text, 0.8)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert [(i, similarity, start) for i, similarity, start in found] == [(1, 1.0, 40_000)]
-    assert peak < 60 << 20
+    assert found == [(1, 1.0, 10_000)]
+    assert peak < 30 << 20
