@@ -5,8 +5,7 @@ their expected number of copies. Documents stand in order of size within their s
 expected copies are summed up in that order, one random offset is added, and a document is emitted
 once for every whole number that its stretch of the sum crosses. Since neighbours in that order have
 nearly the same size, what a source gives differs from its target by no more than about its largest
-document, however uneven the sizes are. Of ``OFFSETS`` random offsets a source uses the one that
-misses its target least, which matters where a source has few documents.
+document, however uneven the sizes are.
 
 No source is handled by one task: documents are range-partitioned on (source, size, id), each task
 numbers its own, and the tasks' counts per source, summed over tasks, give every task its start.
