@@ -228,6 +228,17 @@ def test_nearest_vectors_reach_recall(spark):
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_nearest_vectors_in_any_direction(spark):
+    """Neighbours that lie where the projection lines tell vectors apart most are not missed for others further away."""
+    lines = neighbours.ProjectedBlock(np.arange(1), np.ones((1, 64))).lines
+    directions = np.linalg.svd(lines)[2]
+    near = [(i, (1 + directions[0] * (1 + i / 100)).tolist()) for i in range(1, 11)]
+    further = [(i, (1 + directions[-1] * (1.2 + i / 1000)).tolist()) for i in range(11, 300)]
+    table = spark.createDataFrame([(0, [1.0] * 64), *near, *further], "id long, vector array<double>")
+    found = neighbours.nearest_vectors(table, table.filter("id = 0")).orderBy("rank").collect()
+    assert [(r.rank, r.id) for r in found] == [(i, i) for i in range(1, 11)]
+
+
 def test_page_text_is_the_article(spark):
     page = ("<!DOCTYPE html><title>T</title><nav><a href='/'>Home</a></nav><div class='ad-box'>Buy</div><div class='post{n}'><h1>Head &amp; line</h1>"
             "<p>First <b>bold</b>\n  text that is long enough.<p>Second &eacute; text</div><section id=comments>Nice post, thanks</section><footer>f</footer>")
