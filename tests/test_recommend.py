@@ -179,3 +179,16 @@ def test_als_tuning_and_recommendations(spark, sf001, tmp_path):
         assert all(x["title"] is not None for x in rows)
     csv = spark.read.option("header", True).csv(str(tmp_path / "rec" / "tuning_log"))
     assert csv.columns == ["reg_param", "train_rmse", "validation_rmse"] and csv.count() == 5
+
+
+def test_candidates_are_stored_small(spark, tmp_path):
+    """Every survey user meets every film, in an order that files can compress however many users there are."""
+    users, films = 60_000, 100
+    answers = spark.range(users).select(F.col("id").alias("user_id"), F.lit(1).cast("bigint").alias("movie_id"), F.lit("4").alias("answer"),
+                                        F.current_timestamp().alias("answered_at"))
+    answers.write.parquet(f"{tmp_path}/survey_answers.parquet")
+    spark.range(films).select(F.col("id").alias("movie_id")).write.parquet(f"{tmp_path}/movie_catalog.parquet")
+    plans.recommendation_candidates(spark, str(tmp_path)).write.parquet(f"{tmp_path}/pairs")
+    pairs = spark.read.parquet(f"{tmp_path}/pairs")
+    assert pairs.count() == users * films == pairs.distinct().count()
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 0.5 * users * films
