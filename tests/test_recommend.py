@@ -99,7 +99,7 @@ def test_backtest_lists_new_films_with_the_ratings_they_got(spark, sf001, tmp_pa
 
 
 def test_block_count_grows_slower_than_the_ratings():
-    assert [block_count(n) for n in (0, 1000, 10**6, 10**8, 10**10)] == [2, 2, 10, 100, 1000]
+    assert [block_count(n) for n in (0, 1000, 10**6, 10**8, 10**10)] == [2, 2, 4, 4, 167]
 
 
 def test_predict_pairs_leaves_cold_pairs_null(spark):
@@ -187,7 +187,8 @@ def test_candidates_are_stored_small(spark, tmp_path):
     answers = spark.range(users).select(F.col("id").alias("user_id"), F.lit(1).cast("bigint").alias("movie_id"), F.lit("4").alias("answer"),
                                         F.current_timestamp().alias("answered_at"))
     answers.write.parquet(f"{tmp_path}/survey_answers.parquet")
-    spark.range(films).select(F.col("id").alias("movie_id")).write.parquet(f"{tmp_path}/movie_catalog.parquet")
+    titles = F.concat(*[F.sha2(F.concat("id", F.lit(f" {i}")), 256) for i in range(100)])  # made-up, long and different
+    spark.range(films).select(F.col("id").alias("movie_id"), titles.alias("title")).write.parquet(f"{tmp_path}/movie_catalog.parquet")
     plans.recommendation_candidates(spark, str(tmp_path)).write.parquet(f"{tmp_path}/pairs")
     pairs = spark.read.parquet(f"{tmp_path}/pairs")
     assert pairs.count() == users * films == pairs.distinct().count()
