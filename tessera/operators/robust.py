@@ -5,8 +5,9 @@ covariance determinant looks for the core, the ``h`` rows whose covariance has t
 Refitting on the ``h`` rows nearest to a fit never raises the determinant, so:
 
 1. Tasks refine many random starts on a bounded sample of the rows until they stop improving.
-2. The best few are refined on all rows. Each step is one pass that selects the nearest ``h`` rows
-   and one that fits them. No step sorts the rows or moves them.
+2. The best few are refined on all rows. Each step is one pass that measures all rows, kept while the
+   nearest ``h`` are selected, and one that fits these. No step sorts the rows or moves them.
+3. The best of those is refined until the core is exactly the nearest ``h`` rows, ties included.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,9 +65,10 @@ def median(rows: DataFrame, column: str, n: int) -> float:
 
 def nearest(rows: DataFrame, distance: Column, h: int, key: str = "obs_id") -> Column:
     """A condition that holds for exactly the ``h`` rows with the smallest distance, ties to the smaller key."""
-    scored = rows.select(key, distance.alias("distance"))
+    scored = rows.select(key, distance.alias("distance")).persist(StorageLevel.MEMORY_AND_DISK)
     bound = kth_smallest(scored, "distance", h)
     nearer, tied = scored.agg(F.count_if(F.col("distance") < bound), F.count_if(F.col("distance") == bound)).first()
+    scored.unpersist()
     if nearer + tied == h:
         return distance <= bound
     last = with_position(scored.filter(F.col("distance") == bound), [key]).filter(F.col("position") == h - nearer - 1).first()[key]
@@ -125,6 +129,37 @@ def _first_fits(rows: DataFrame, n: int, dim: int, key: str, starts: int, sample
     return [GaussianModel(len(x), r["fit"]["mean"] * scale, np.reshape(r["fit"]["cov"], (dim, dim)) * np.outer(scale, scale)) for r in best]
 
 
+def _measured(rows: DataFrame, fit: GaussianModel, bound: float | None = None) -> DataFrame:
+    """``distance`` of every row from ``fit``; with a ``bound``, the ``features`` of the rows within it instead."""
+    mean, axes = np.asarray(fit.mean, float), fit.whitening()[0]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mean))
+            distance = (((x - mean) @ axes) ** 2).sum(axis=1)
+            if bound is None:
+                yield pa.RecordBatch.from_arrays([pa.array(distance)], ["distance"])
+            else:
+                yield batch.filter(pa.array(distance <= bound))
+
+    return rows.select("features").mapInArrow(measure, "distance double" if bound is None else "features array<double>")
+
+
+def _refined(rows: DataFrame, fit: GaussianModel, h: int, dim: int) -> tuple[float, GaussianModel]:
+    """The fit that refitting on the nearest ``h`` rows leads to, except for ties, and its log determinant."""
+    reached, last = np.inf, None
+    while last is None or last < reached - IMPROVEMENT:
+        reached = np.inf if last is None else last
+        distances = _measured(rows, fit).persist(StorageLevel.MEMORY_AND_DISK)
+        bound = kth_smallest(distances, "distance", h)
+        distances.unpersist()
+        fit = fit_gaussian(_measured(rows, fit, bound), dim)
+        last = _log_det(fit.cov)
+        if last == -np.inf:
+            raise ValueError("the core has a singular covariance")
+    return last, fit
+
+
 def fit_core(rows: DataFrame, dim: int, key: str = "obs_id", starts: int = STARTS, sample: int = SAMPLE) -> tuple[GaussianModel, Column]:
     """The Gaussian of the core, and the condition that holds for its rows.
 
@@ -133,19 +168,20 @@ def fit_core(rows: DataFrame, dim: int, key: str = "obs_id", starts: int = START
     """
     n = rows.count()
     h = core_size(n, dim)
-    features, best = F.col("features"), None
-    for fit in _first_fits(rows, n, dim, key, starts, sample):
-        reached, last = np.inf, None
-        while last is None or last[0] < reached - IMPROVEMENT:
-            reached = last[0] if last else np.inf
-            core = nearest(rows, fit.squared_distance(features), h, key)
-            fit = fit_gaussian(rows.filter(core), dim)
-            last = _log_det(fit.cov), fit, core
-            if last[0] == -np.inf:
-                raise ValueError("the core has a singular covariance")
-        if best is None or last[0] < best[0] - IMPROVEMENT:
-            best = last
-    return best[1], best[2]
+    best = None
+    for start in _first_fits(rows, n, dim, key, starts, sample):
+        found = _refined(rows, start, h, dim)
+        if best is None or found[0] < best[0] - IMPROVEMENT:
+            best = found
+    fit, reached, last = best[1], np.inf, None
+    while last is None or last < reached - IMPROVEMENT:
+        reached = np.inf if last is None else last
+        core = nearest(rows, fit.squared_distance(F.col("features")), h, key)
+        fit = fit_gaussian(rows.filter(core), dim)
+        last = _log_det(fit.cov)
+        if last == -np.inf:
+            raise ValueError("the core has a singular covariance")
+    return fit, core
 
 
 def robust_distances(rows: DataFrame, dim: int, median_distance: float, key: str = "obs_id", **options) -> tuple[DataFrame, GaussianModel]:
@@ -156,6 +192,6 @@ def robust_distances(rows: DataFrame, dim: int, median_distance: float, key: str
     degrees of freedom. ``rows`` and ``options`` are those of ``fit_core``.
     """
     model, core = fit_core(rows, dim, key, **options)
-    scored = rows.select(key, core.alias("in_core"), model.squared_distance(F.col("features")).alias("distance"))
+    scored = rows.select(key, core.alias("in_core"), model.squared_distance(F.col("features")).alias("distance")).persist(StorageLevel.MEMORY_AND_DISK)
     middle = median(scored, "distance", rows.count())
     return scored.withColumn("distance", F.lit(median_distance) * F.col("distance") / F.lit(middle)), model

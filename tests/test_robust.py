@@ -35,6 +35,19 @@ def test_nearest_breaks_ties_by_key(spark):
         assert sorted(r[0] for r in rows.filter(chosen).collect()) == sorted([1, 0, 2, 3, 5, 4][:h])
 
 
+def test_selection_measures_every_row_once(spark):
+    measured = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def distance(features):
+        measured.add(1)
+        return features[0]
+
+    rows = table(spark, np.arange(200.0).reshape(-1, 1))
+    robust.nearest(rows, distance("features"), 100)
+    assert measured.value == 200
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_core_has_the_smallest_determinant_of_all(spark, seed):
     rng = np.random.default_rng(seed)
