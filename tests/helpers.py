@@ -6,6 +6,7 @@ import datetime
 import glob
 import math
 import os
+import uuid
 
 import duckdb
 import pandas as pd
@@ -79,3 +80,18 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-9, abs_=1e-12, sor
     exp.sort(key=skey)
     for g, e in zip(got, exp):
         assert close(g, e, rel, abs_), f"row differs:\n got {g}\n exp {e}"
+
+
+class Jobs:
+    """Counts the Spark jobs that run inside a ``with`` block."""
+
+    def __init__(self, spark):
+        self.context, self.group = spark.sparkContext, uuid.uuid4().hex
+
+    def __enter__(self):
+        self.context.setJobGroup(self.group, "counted")
+        return self
+
+    def __exit__(self, *_):
+        self.n = len(self.context.statusTracker().getJobIdsForGroup(self.group))
+        self.context.setLocalProperty("spark.jobGroup.id", None)
