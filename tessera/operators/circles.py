@@ -1,56 +1,61 @@
 """Strongly connected groups of a directed graph: pages that can all reach each other along links.
 
-Every round finds at least one whole group in each separate part of the graph that still has one:
+Every pass finds at least one whole group in each separate part of the graph that still has one:
 
-1. Links into pages that lead nowhere and out of pages that nothing leads to can't be in a circle.
-2. Forward: every page learns the smallest page that leads to it. Links between pages that learned
-   different ones can't be in a circle either.
-3. Backward: from each page that learned itself, links are followed in reverse among the pages that
-   learned it. Those reached are its group, with that page as the smallest; they leave the graph.
+1. Pages that no circle leads to, or that lead to none, can't be in a circle and leave the graph.
+2. Forward: every page learns the smallest number of a page that leads to it.
+3. Backward: from each page that learned its own number, links are followed in reverse among the pages that
+   learned it. Those reached are its group; they leave the graph.
 
-Only pages whose knowledge changed send it on, and each step is joins and aggregations over links, whose
-results are checkpointed. The steps grow with the longest way that knowledge travels.
+Each step runs in rounds over numbered pages (``tessera.operators.rounds``), and only pages whose knowledge changed send
+it on. The rounds grow with the longest way that knowledge travels.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.runtime import cut_lineage
+from tessera.operators.rounds import LinkBlocks, Rule, Values
+from tessera.runtime import cut_lineage, new_dir
+
+NO_PAGE = np.iinfo("i8").max
+ROUNDS_PER_JOB = 5
+
+
+def _left(values: Values, heard: np.ndarray) -> tuple[Values, tuple[float, ...]]:
+    stays = values["left"] & (heard > 0)
+    return values | {"left": stays}, (int((stays != values["left"]).sum()),)
+
+
+def _learn(values: Values, heard: np.ndarray) -> tuple[Values, tuple[float, ...]]:
+    news = values["left"] & (heard < values["first"])
+    return values | {"first": np.where(news, heard, values["first"]), "news": news}, (int(news.sum()),)
+
+
+def _lead_back(values: Values, heard: np.ndarray) -> tuple[Values, tuple[float, ...]]:
+    news = values["left"] & ~values["reached"] & (heard == values["first"])
+    return values | {"reached": values["reached"] | news, "news": news}, (int(news.sum()),)
+
 
-TRIMS = 2  # a round's passes over the links that drop dead ends
+STAY = Rule(lambda v: v["left"].astype("i8"), _left, np.maximum, nothing=0)
+FORWARD = Rule(lambda v: np.where(v["news"], v["first"], NO_PAGE), _learn, np.minimum, nothing=NO_PAGE)
+# A page's first is never larger than that of a page it links from, so the largest heard decides.
+BACKWARD = Rule(lambda v: np.where(v["news"], v["first"], -1), _lead_back, np.maximum, nothing=-1)
 
 
-def _trimmed(links: DataFrame) -> DataFrame:
-    for _ in range(TRIMS):
-        links = (links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-                 .join(links.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"))
-    return cut_lineage(links)
+def _quiet(blocks: list[tuple[float, ...]]) -> bool:
+    return all(changed == 0 for changed, in blocks)
 
 
-def _smallest_before(links: DataFrame) -> DataFrame:
-    """``node, first``: the smallest page that leads to each page over any number of links, itself included."""
-    known = cut_lineage(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("first", F.col("node")))
-    changed = known
-    while not changed.isEmpty():
-        told = (links.join(changed, links["src"] == changed["node"]).groupBy(F.col("dst").alias("node")).agg(F.min("first").alias("told")))
-        both = cut_lineage(known.join(told, "node", "left").withColumn("news", F.coalesce(F.col("told") < F.col("first"), F.lit(False))))
-        known = both.select("node", F.when(F.col("news"), F.col("told")).otherwise(F.col("first")).alias("first"))
-        changed = known.join(both.filter("news").select("node"), "node", "left_semi")
-    return known
+def _found(values: Values) -> Values:
+    return values | {"group": np.where(values["reached"], values["first"], values["group"]), "left": values["left"] & ~values["reached"]}
 
 
-def _leading_back(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """``node``: the starts and all pages that lead to one of them."""
-    reached = new = cut_lineage(starts)
-    while not new.isEmpty():
-        before = links.join(new, links["dst"] == new["node"], "left_semi").select(F.col("src").alias("node")).distinct()
-        new = cut_lineage(before.join(reached, "node", "left_anti"))
-        reached = cut_lineage(reached.union(new))
-    return reached
+def _starts(values: Values) -> Values:
+    starts = values["left"] & (values["first"] == values["own"])
+    return values | {"reached": starts, "news": starts}
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -58,17 +63,20 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     ``links`` has ``src`` and ``dst``. Repeated links, links of a page to itself and links with a null end add nothing.
     """
-    links = _trimmed(links.select("src", "dst").filter("src <> dst").distinct())
-    groups = [links.sparkSession.createDataFrame([], links.select(F.col("src").alias("node"), F.col("src").alias("first")).schema)]
-    while not links.isEmpty():
-        first = _smallest_before(links)
-        inside = (links.join(first.select(F.col("node").alias("src"), F.col("first").alias("a")), "src")
-                  .join(first.select(F.col("node").alias("dst"), F.col("first").alias("b")), "dst").filter("a = b").select("src", "dst"))
-        inside = cut_lineage(inside)
-        starts = inside.select(F.explode(F.array("src", "dst")).alias("node")).distinct().join(first.filter("node = first"), "node", "left_semi")
-        reached = _leading_back(inside, starts)
-        group = first.join(reached, "node", "left_semi")
-        groups.append(cut_lineage(group.join(group.groupBy("first").count().filter("count > 1"), "first", "left_semi").select("node", "first")))
-        links = _trimmed(inside.join(reached.withColumnRenamed("node", "src"), "src", "left_anti")
-                         .join(reached.withColumnRenamed("node", "dst"), "dst", "left_anti").select("src", "dst"))
-    return reduce(DataFrame.union, groups)
+    links = links.select("src", "dst", F.lit(1.0).alias("weight")).filter("src <> dst")
+    pages = LinkBlocks(links, links.select(F.explode(F.array("src", "dst")).alias("node")), new_dir(links.sparkSession, "link-circles"), both_ways=True)
+
+    def follow(values, ways, rule):
+        return ways.run(values, rule, _quiet, rounds_per_job=ROUNDS_PER_JOB)[0]
+
+    values = pages.labels().mapValues(lambda v: v | {"left": np.ones(len(v["own"]), bool), "group": np.full(len(v["own"]), -1)})
+    while True:
+        values = follow(follow(values, pages.forward, STAY), pages.backward, STAY)
+        if not values.filter(lambda kv: kv[1]["left"].any()).take(1):
+            break
+        values = follow(values.mapValues(lambda v: v | {"first": v["own"], "news": v["left"]}), pages.forward, FORWARD)
+        values = follow(values.mapValues(_starts), pages.backward, BACKWARD).mapValues(_found)
+    pages.release()
+    groups = cut_lineage(pages.table(values, group="bigint").filter("group >= 0"))
+    names = groups.groupBy("group").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return groups.join(names, "group").select("node", "first")

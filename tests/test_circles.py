@@ -9,6 +9,7 @@ import pytest
 from tessera.functions.tokens import LINK_SEPARATORS
 from tessera.operators.circles import connected_groups
 from tessera.plans import graph
+from tests.helpers import Jobs
 
 
 def reachable(links):
@@ -59,3 +60,11 @@ def test_stored_pages(spark, request, table_set):
         group = {p} | {q for q in after.get(p, ()) if p in after[q]}
         expected[p] = (min(group, key=str.encode), len(group), p in after.get(p, ()))
     assert {r.node: (r.group_node, r.n_pages, r.in_circle) for r in graph.strongly_connected_pages(spark, tables).collect()} == expected
+
+
+def test_a_long_circle_takes_few_jobs(spark):
+    links = spark.createDataFrame([(i, (i + 1) % 40) for i in range(40)], "src long, dst long")
+    with Jobs(spark) as jobs:
+        groups = connected_groups(links).collect()
+    assert {(r.node, r.first) for r in groups} == {(i, 0) for i in range(40)}
+    assert jobs.n < 100
