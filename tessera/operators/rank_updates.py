@@ -17,68 +17,48 @@ stored, so errors don't add up over many updates.
 
 from __future__ import annotations
 
-from itertools import count
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import StoredLinks, contributions, store_links
-from tessera.runtime import cut_lineage
+from tessera.operators.graph import contributions
+from tessera.operators.rounds import LinkBlocks, Rule, Values
 
 PRECISION = 5e-6
-ROUNDS_PER_CHECK = 5
 RANKS = "node string, rank double, residual double"
 
 
-def _stored(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
+def _quiet(blocks: list[tuple[float, ...]]) -> bool:
+    return all(changed == 0 for changed, in blocks)
 
 
-def newly_ranked(links: DataFrame, ranked: DataFrame, grown: DataFrame) -> DataFrame:
-    """``node``: pages outside ``ranked`` that a circle leads to, now that the pages ``grown`` have new links.
+def _reach(values: Values, heard: np.ndarray) -> tuple[Values, tuple[float, ...]]:
+    news = (heard > 0) & ~values["ranked"] & ~values["entering"]
+    return values | {"entering": values["entering"] | news, "news": news}, (int(news.sum()),)
 
-    Only pages that the grown ones lead to, past no ranked page, can be among them. Of those, pages
-    without a link from a ranked or remaining page are dropped until none is left to drop.
-    """
-    def after(pages: DataFrame) -> DataFrame:
-        return links.join(pages, links["src"] == pages["node"], "left_semi").select(F.col("dst").alias("node")).distinct()
-
-    reached = new = cut_lineage(after(grown).join(ranked, "node", "left_anti"))
-    while not new.isEmpty():
-        new = cut_lineage(after(new).join(ranked, "node", "left_anti").join(reached, "node", "left_anti"))
-        reached = cut_lineage(reached.union(new))
-    into = links.join(reached, links["dst"] == reached["node"], "left_semi")
-    fed = into.join(ranked, into["src"] == ranked["node"], "left_semi").select(F.col("dst").alias("node")).distinct()
-    fed = cut_lineage(fed)
-    inside = cut_lineage(into.join(reached, into["src"] == reached["node"], "left_semi").select("src", "dst"))
-    left, n = reached, reached.count()
-    while True:
-        kept = inside.join(left, inside["src"] == left["node"], "left_semi").select(F.col("dst").alias("node"))
-        left = cut_lineage(kept.union(fed).distinct())
-        before, n = n, left.count()
-        if n == before:
-            return left
-
-
-def _summed(*parts: DataFrame) -> DataFrame:
-    both = parts[0]
-    for part in parts[1:]:
-        both = both.unionByName(part)
-    return both.groupBy("node").agg(F.sum("rank").alias("rank"), F.sum("residual").alias("residual"))
-
-
-def _pushed(links: StoredLinks, pages: DataFrame, path: str, limit: float, damping: float) -> DataFrame:
-    """Push the residuals of ``pages`` until none exceeds ``limit``; every round is stored."""
-    large = F.abs("residual") > limit
-    for i in count(1):
-        sent = contributions(links, pages.filter(large).select("node", F.col("residual").alias("rank"))).select(
-            F.col("dst").alias("node"), F.lit(0.0).alias("rank"), (F.col("contribution") * damping).alias("residual"))
-        settled = pages.select("node", F.when(large, F.col("rank") + F.col("residual")).otherwise(F.col("rank")).alias("rank"),
-                               F.when(large, 0.0).otherwise(F.col("residual")).alias("residual"))
-        pages = _stored(_summed(settled, sent), f"{path}/round={i}")
-        if i % ROUNDS_PER_CHECK == 0 and pages.filter(large).isEmpty():
-            return pages
+
+def _stay(values: Values, heard: np.ndarray) -> tuple[Values, tuple[float, ...]]:
+    stays = values["entering"] & (heard > 0)
+    return values | {"entering": stays}, (int((stays != values["entering"]).sum()),)
+
+
+# Pages without a rank can only get one if a page with new links leads to them, past no ranked page. Of those, pages
+# without a link from a ranked or remaining page are dropped until none is left to drop.
+REACH = Rule(lambda v: v["news"].astype("i8"), _reach, np.maximum, nothing=0)
+STAY = Rule(lambda v: (v["ranked"] | v["entering"]).astype("i8"), _stay, np.maximum, nothing=0)
+
+
+def _push(limit: float, damping: float) -> Rule:
+    """Residuals above ``limit`` are added to the rank and passed on along the links."""
+    def moving(values: Values) -> np.ndarray:
+        return np.where(np.abs(values["residual"]) > limit, values["residual"], 0.0)
+
+    def hear(values: Values, heard: np.ndarray) -> tuple[Values, tuple[float, ...]]:
+        moved = moving(values)
+        values = values | {"rank": values["rank"] + moved, "residual": values["residual"] - moved + damping * heard}
+        return values, (int(np.count_nonzero(moving(values))),)
+
+    return Rule(moving, hear, np.add, nothing=0.0, weighted=True)
 
 
 def updated_ranks(ranks: DataFrame, old_edges: DataFrame, edges: DataFrame, grown: DataFrame, work_dir: str,
@@ -87,24 +67,30 @@ def updated_ranks(ranks: DataFrame, old_edges: DataFrame, edges: DataFrame, grow
 
     ``old_edges`` and ``edges`` (src, dst, out_degree) are the links before and after, ``grown``
     (node) the pages that got new ones. With empty ``ranks`` and ``old_edges`` and all pages grown, this
-    is a first ranking. Steps are stored under ``work_dir``.
+    is a first ranking. Links are stored under ``work_dir``.
     """
-    links = store_links(edges, f"{work_dir}/links")
-    entering = newly_ranked(links.links.select("src", "dst"), ranks.select("node"), grown).select(
-        "node", F.lit(0.0).alias("rank"), F.lit(1.0 - damping).alias("residual"))
+    edges.write.parquet(f"{work_dir}/links")
+    edges = edges.sparkSession.read.parquet(f"{work_dir}/links")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).union(ranks.select("node"))
+    pages = LinkBlocks(edges.select("src", "dst", (1 / F.col("out_degree")).alias("weight")), nodes, f"{work_dir}/numbered-links")
     known = ranks.join(grown, "node", "left_semi").select("node", "rank")
 
+    def row(table: DataFrame, rank=0.0, residual=0.0, ranked=False, news=False) -> DataFrame:
+        columns = {"rank": rank, "residual": residual, "ranked": ranked, "news": news}
+        return table.select("node", *((F.lit(c) if isinstance(c, (bool, float)) else c).alias(n) for n, c in columns.items()))
+
     def passed_on(table: DataFrame, factor: float) -> DataFrame:
-        return contributions(table, known).select(F.col("dst").alias("node"), F.lit(0.0).alias("rank"),
-                                                  (F.col("contribution") * factor).alias("residual"))
-
-    state = _stored(_summed(ranks, entering, passed_on(edges, damping), passed_on(old_edges, -damping)), f"{work_dir}/start")
-    limit = precision * (1.0 - damping)
-    large = F.abs("residual") > limit
-    for turn in count(1):
-        moving = state.filter(large).select("node", F.lit(0.0).alias("rank"), "residual")
-        if moving.isEmpty():
-            return state
-        moved = _pushed(links, moving, f"{work_dir}/turn={turn}", limit / 2, damping)
-        waiting = state.withColumn("residual", F.when(large, 0.0).otherwise(F.col("residual")))
-        state = _stored(_summed(waiting, moved), f"{work_dir}/ranks={turn}")
+        return row(contributions(table, known).withColumnRenamed("dst", "node"), residual=F.col("contribution") * factor)
+
+    rows = (row(ranks, F.col("rank"), F.col("residual"), ranked=True).union(row(grown, news=True))
+            .union(passed_on(edges, damping)).union(passed_on(old_edges, -damping)))
+    start = rows.groupBy("node").agg(F.sum("rank").alias("rank"), F.sum("residual").alias("residual"),
+                                     F.max("ranked").alias("ranked"), F.max("news").alias("news"))
+    values = pages.values(start, rank=0.0, residual=0.0, ranked=False, news=False)
+    values, _ = pages.forward.run(values.mapValues(lambda v: v | {"entering": np.zeros(len(v["rank"]), bool)}), REACH, _quiet)
+    values, _ = pages.forward.run(values, STAY, _quiet)
+    values = values.mapValues(lambda v: {"rank": v["rank"], "residual": v["residual"] + np.where(v["entering"], 1.0 - damping, 0.0),
+                                         "ranked": v["ranked"] | v["entering"]})
+    values, _ = pages.forward.run(values, _push(precision * (1.0 - damping), damping), _quiet)
+    pages.release()
+    return pages.table(values, rank="double", residual="double", ranked="boolean").filter("ranked").drop("ranked")
