@@ -11,6 +11,7 @@ from math import log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import chat, decontamination, extraction, language, mixing, neighbours, ngram_scores, simhash, substrings, toxicity
 
@@ -207,6 +208,16 @@ def test_scores_match_counts(docs, nothing):
                           for a, b in pairwise(t)) for t in texts)
     assert sorted(r.log_score for r in ngram_scores.score_documents(docs).collect()) == pytest.approx(expected)
     assert ngram_scores.score_documents(nothing).count() == 0
+    in_batches = ngram_scores.score_documents(docs, batch_bytes=5_000).collect()  # the longest text fills one, the others share the rest
+    assert sorted(r.log_score for r in in_batches) == pytest.approx(expected)
+
+
+def test_word_pairs_travel_in_little_space(spark, tmp_path):
+    texts = spark.createDataFrame([(i, words(i, 5_000)) for i in range(20)], "key long, text string").withColumn("batch", F.col("key") % 2)
+    sent = ngram_scores.sent_hashes(texts, 3)
+    sent.write.parquet(str(tmp_path / "sent"))
+    size = sum(f.stat().st_size for f in (tmp_path / "sent").glob("*.parquet"))
+    assert sent.count() == 6 and size < 10 * 100_000  # bytes for each of 100,000 words, nearly all in pairs of their own
 
 
 def test_nearest_vectors_reach_recall(spark):
