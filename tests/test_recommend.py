@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.ratings import answer_outcome, split_bucket
 from tessera.operators import ratings as rt
-from tessera.operators.als import block_count
+from tessera.operators.als import block_count, train_als
 from tessera.operators.factors import predict_pairs, top_k
 from tessera.plans import recommend as plans
 from tests.helpers import assert_same_rows, duck
@@ -102,6 +102,20 @@ def test_block_count_grows_slower_than_the_ratings():
     assert [block_count(n) for n in (0, 1000, 10**6, 10**8, 10**10)] == [2, 2, 4, 4, 167]
 
 
+def test_a_fit_works_out_its_ratings_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def rate(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    pairs = spark.range(200).selectExpr("id % 20 AS user_id", "id DIV 20 AS movie_id", "1.0D + id % 5 AS rating")
+    model = train_als(pairs.mapInArrow(rate, pairs.schema), rank=2, max_iter=1)
+    assert (model.users.count(), model.items.count()) == (20, 10)
+    assert made.value == 200
+
+
 def test_predict_pairs_leaves_cold_pairs_null(spark):
     pairs = spark.createDataFrame([(1, 1), (1, 2), (3, 1)], "user_id bigint, movie_id bigint")
     uf = spark.createDataFrame([(1, [1.0, 2.0])], "user_id bigint, factors array<double>")
